@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from ..functions.expressions import fixed_decimals, significance_stars
 from .regression import Fit
 
+def _num(x):
+    return None if x is None else float(x)
+
+
 COEF_SCHEMA = ("model_id long, model string, term string, position int, estimate double, "
                "std_error double, t_stat double, p_value double")
 
@@ -24,7 +28,8 @@ def coefficient_frame(spark: SparkSession, fits: dict, labels: dict) -> DataFram
 
 
 def fit_statistics(spark: SparkSession, fits: dict, labels: dict) -> DataFrame:
-    rows = [(int(mid), labels[mid], int(f.nobs), int(f.df_resid), f.r2) for mid, f in fits.items()]
+    rows = [(int(mid), labels[mid], int(f.nobs), int(f.df_resid), _num(f.r2))
+            for mid, f in fits.items()]
     return spark.createDataFrame(rows, "model_id long, model string, nobs bigint, "
                                        "df_resid bigint, r2 double")
 
@@ -87,7 +92,7 @@ def fe_re_gap(spark: SparkSession, fe: Fit, re: Fit, term: str, threshold: float
 def ols_fe_gap(spark: SparkSession, ols: Fit, fe: Fit, term: str, threshold: float = 20.0) -> DataFrame:
     """Percent difference of the pooled and fixed-effects coefficients with both R-squared
     values; above ``threshold`` percent flags omitted-variable bias in the pooled model."""
-    df = spark.createDataFrame([(term, ols.coef(term), fe.coef(term), ols.r2, fe.r2)],
+    df = spark.createDataFrame([(term, ols.coef(term), fe.coef(term), _num(ols.r2), _num(fe.r2))],
                                "term string, ols double, fe double, ols_r2 double, fe_r2 double")
     pct = F.abs(F.try_divide(F.col("ols") - F.col("fe"), F.nullif(F.col("ols"), F.lit(0.0)))) * 100
     return df.select("term", "ols", "fe", pct.alias("pct_diff"), "ols_r2", "fe_r2").withColumn(

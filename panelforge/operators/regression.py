@@ -146,7 +146,7 @@ def pooled_ols(df: DataFrame, y: str, xs: list[str], cov_type: str = "hc3") -> F
     t = beta / se
     return Fit(terms=["Intercept", *xs], positions=list(range(k + 1)), estimate=beta,
                std_error=se, t_stat=t, p_value=_p_values(t, df_t), nobs=n,
-               df_resid=n - k - 1, r2=1.0 - ssr / syy, extra={"ssr": ssr})
+               df_resid=n - k - 1, r2=float(1.0 - ssr / syy), extra={"ssr": ssr})
 
 
 # --------------------------------------------------------------------- two-way within transform
@@ -273,7 +273,7 @@ def twfe_clustered(df: DataFrame, y: str, xs: list[str], entity: str, period: st
     ssr = float(srow["ssr"])
     return Fit(terms=list(xs), positions=list(range(1, k + 1)), estimate=beta, std_error=se,
                t_stat=t, p_value=_p_values(t, dof), nobs=n, df_resid=dof,
-               r2=1.0 - ssr / yy, extra={"ssr": ssr, "entities": big_n, "periods": tcount,
+               r2=float(1.0 - ssr / yy), extra={"ssr": ssr, "entities": big_n, "periods": tcount,
                                          "rank_deficit": within.rank_deficit})
 
 
