@@ -27,7 +27,8 @@ from ..session import run_folder
 from ..sources import pulls as X
 from ..sources import snapshot as SN
 from ..sources.csv import read_table_csv, write_table_csv
-from ..sources.tables import read_panel, write_panel
+from ..sources.tables import read_panel, table_path, write_panel
+from ..streaming import incremental as INC
 from . import study as S
 
 
@@ -252,6 +253,23 @@ def _cleaning_manifest(run: StudyRun, panel_path: str) -> DataFrame:
                      F.lit(size).cast("long").alias("output_bytes"))
 
 
+def clean_panel_incremental(spark, folder):
+    """The clean panel rebuilt from pull records read as a stream: the record table's files
+    are the stream source, each micro-batch is staged by pull, and once the stream is drained
+    the newest pull's staged rows are cleaned. Returns the panel (unsorted)."""
+    run = StudyRun(spark, folder)
+    schema = run.t["fundamentals"].schema
+    out = run_folder(spark, "incremental")
+    records = (spark.readStream.schema(schema)
+               .option("pathGlobFilter", table_path("", "fundamentals").lstrip("/"))
+               .option("maxFilesPerTrigger", 1)
+               .parquet(folder))
+    query = INC.start_incremental_clean(records, out, f"{out}/_checkpoint", run.cfg,
+                                        available_now=True)
+    query.awaitTermination()
+    return INC.newest_clean_panel(spark, out, schema, run.t["pull_log"], run.cfg)
+
+
 def cleaning_manifest(spark, folder):
     """Write the clean panel and return the one-row manifest of that cleaning run."""
     run = StudyRun(spark, folder)
