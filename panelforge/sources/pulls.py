@@ -92,16 +92,17 @@ def partition_by_period(df: DataFrame, period: str, periods: list[int],
 
 
 def extract_standard_records(source: DataFrame, pull_id: str | None = None,
-                             cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Standard records of one pull (the newest by default), one partition per fiscal year.
-    Years without rows get no partition. Nothing is de-duplicated, coerced or sorted."""
+                             cfg: StudyConfig = DEFAULT, files_per_year: int = 1) -> DataFrame:
+    """Standard records of one pull (the newest by default), one partition per fiscal year
+    (``files_per_year`` partitions per year for very large years). Years without rows get no
+    partition. Nothing is de-duplicated, coerced or sorted."""
     pull_id = pull_id or newest_pull_id(source, cfg)
     recs = parse_dates(standard_records(source.where(F.col(cfg.snapshot_col) == pull_id), cfg))
     years = [int(r.p) for r in recs.select(F.col(cfg.period).cast("int").alias("p"))
              .distinct().collect()]
     if not years:
         raise ValueError(f"pull {pull_id} has no standard records")
-    return partition_by_period(recs, cfg.period, sorted(years))
+    return partition_by_period(recs, cfg.period, sorted(years), files_per_year)
 
 
 def newest_pull_records(source: DataFrame, pull_log: DataFrame,
