@@ -11,7 +11,8 @@ histogram refinement, all in DataFrame aggregates:
    combine, so heavy ties collapse before the shuffle) and the interval shrinks to the one
    bucket holding the rank; an interval whose minimum equals its maximum is resolved at once;
 3. a target whose interval holds at most ``leaf_rows`` rows is resolved by a row number over
-   just those rows.
+   just those rows. When every group is that small from the start, step 2 is skipped and each
+   group is ranked once.
 
 Bucket assignment is monotone in the value, so every step is exact; each step shrinks the
 interval by the bucket count. The result interpolates linearly between the two order
@@ -24,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 
 def _long_form(df: DataFrame, cols, by) -> DataFrame:
     pairs = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in cols)
@@ -33,8 +36,8 @@ def _long_form(df: DataFrame, cols, by) -> DataFrame:
 
 
 def _freeze(df: DataFrame) -> DataFrame:
-    """Materialize a small intermediate and cut its lineage (reliable checkpoint)."""
-    return df.checkpoint(eager=True)
+    """Materialize a small intermediate and cut its lineage (a table in the shared folder)."""
+    return materialize(df, "quantile_state")
 
 
 def exact_quantiles(df: DataFrame, cols, probs, by=(), buckets: int = 4096,
@@ -42,20 +45,34 @@ def exact_quantiles(df: DataFrame, cols, probs, by=(), buckets: int = 4096,
     """Exact linearly interpolated quantiles of ``cols`` at ``probs`` per group of ``by``.
 
     Returns ``(*by, variable, prob, n, value)``; NULL and NaN are ignored and ``value`` is NULL
-    for a group without values."""
+    for a group without values.
+
+    One aggregate decides the path. When every (group, variable) holds at most ``leaf_rows``
+    values, the result is one lazy plan: each group is ranked once by a window (a task never
+    holds more than ``leaf_rows`` values) and the wanted ranks are picked by a join. Otherwise
+    the ranks of the large groups are located by histogram refinement first."""
     by = list(by)
     cols = list(cols)
     probs = [float(p) for p in probs]
     keys = by + ["variable"]
-    long = _long_form(df, cols, by).persist()
+    long = _long_form(df, cols, by)
+    stats = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                    F.min("x").alias("lo"), F.max("x").alias("hi"))
+    wanted = stats.select(*keys, "n", "lo", "hi",
+                          F.explode(F.array(*[F.lit(p) for p in probs])).alias("prob"))
+    wanted = wanted.withColumn("r", (F.col("n") - 1).cast("double") * F.col("prob"))
+    wanted = wanted.withColumns({"k_lo": F.floor("r").cast("long"),
+                                 "k_hi": F.ceil("r").cast("long")})
+    if stats.where(F.col("n") > leaf_rows).isEmpty():
+        targets = (wanted.select(*keys, F.explode(F.array_distinct(F.array("k_lo", "k_hi")))
+                                 .alias("k")).distinct())
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy("x")) - 1
+        ranked = long.select(*keys, "x", rank.cast("long").alias("k"))
+        values = ranked.join(targets, keys + ["k"]).select(*keys, "k", F.col("x").alias("value"))
+        return _interpolate(wanted, values, by, keys)
+    long = long.persist()
     try:
-        stats = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                        F.min("x").alias("lo"), F.max("x").alias("hi"))
-        wanted = stats.select(*keys, "n", "lo", "hi",
-                              F.explode(F.array(*[F.lit(p) for p in probs])).alias("prob"))
-        wanted = wanted.withColumn("r", (F.col("n") - 1).cast("double") * F.col("prob"))
-        wanted = _freeze(wanted.withColumns({
-            "k_lo": F.floor("r").cast("long"), "k_hi": F.ceil("r").cast("long")}))
+        wanted = _freeze(wanted)
         state = _freeze(
             wanted.select(*keys, "lo", "hi", "n",
                           F.explode(F.array_distinct(F.array("k_lo", "k_hi"))).alias("k"))
@@ -76,6 +93,11 @@ def exact_quantiles(df: DataFrame, cols, probs, by=(), buckets: int = 4096,
         values = _freeze(_union(resolved))
     finally:
         long.unpersist()
+    return _interpolate(wanted, values, by, keys)
+
+
+def _interpolate(wanted: DataFrame, values: DataFrame, by, keys) -> DataFrame:
+    """Linear interpolation between the order statistics at ``k_lo`` and ``k_hi``."""
     lo = values.select(*keys, F.col("k").alias("k_lo"), F.col("value").alias("v_lo"))
     hi = values.select(*keys, F.col("k").alias("k_hi"), F.col("value").alias("v_hi"))
     out = wanted.join(lo, keys + ["k_lo"], "left").join(hi, keys + ["k_hi"], "left")

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.distributions import normal_two_sided, student_t_two_sided
+from ..session import materialize
 
 
 @dataclass
@@ -212,7 +213,8 @@ def within_transform(df: DataFrame, cols: list[str], entity: str, period: str,
             *[F.sum(F.col("c") * gmaps[j][F.col(period)]).alias(f"G{j}") for j in range(len(cols))])
         offsets = ent.join(gbar, entity).select(
             entity, *[(F.col(f"m{j}") - F.col(f"G{j}") / F.col("T")).alias(f"o{j}")
-                      for j in range(len(cols))]).checkpoint(eager=True)
+                      for j in range(len(cols))])
+        offsets = materialize(offsets, "entity_offsets")
         nobs = int(n_t.sum())
         entities = int(qrow["N"])
     finally:
@@ -294,7 +296,7 @@ def random_effects(df: DataFrame, y: str, xs: list[str], entity: str,
     k = len(xs) + (1 if intercept else 0)
     ent = df.groupBy(entity).agg(F.count(F.lit(1)).alias("T"),
                                  *[F.avg(c).alias(f"m{j}") for j, c in enumerate(cols)])
-    ent = ent.checkpoint(eager=True)
+    ent = materialize(ent, "entity_means")
     dev = df.select(entity, *cols).join(ent, entity).select(
         *[(F.col(c) - F.col(f"m{j}")).alias(f"d{j}") for j, c in enumerate(cols)])
     wrow = dev.agg(F.count(F.lit(1)).alias("n"),
@@ -362,7 +364,7 @@ def alternating_projections(df: DataFrame, cols: list[str], entity: str, period:
     ent = cells.groupBy(entity).agg(
         F.sum("c").alias("T"), *[F.sum(f"s{j}").alias(f"S{j}") for j in range(J)],
         F.collect_list(F.struct(F.col(period).alias("t"), F.col("c").alias("c"))).alias("cells"))
-    ent = ent.checkpoint(eager=True)
+    ent = materialize(ent, "entity_cells")
     tot = cells.groupBy(period).agg(F.sum("c").alias("n"),
                                     *[F.sum(f"s{j}").alias(f"S{j}") for j in range(J)]).collect()
     periods = sorted(r[period] for r in tot)

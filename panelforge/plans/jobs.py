@@ -23,7 +23,7 @@ from ..operators import inference as I
 from ..operators import profiling as P
 from ..operators import regression as R
 from ..operators.quantiles import approx_quantiles, exact_quantiles
-from ..session import run_folder
+from ..session import materialize, run_folder
 from ..sources import pulls as X
 from ..sources import snapshot as SN
 from ..sources.csv import read_table_csv, write_table_csv
@@ -56,7 +56,7 @@ class StudyRun:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return self.clean.panel.checkpoint(eager=True)
+        return materialize(self.clean.panel, "panel")
 
     @cached_property
     def steps(self) -> S.SampleSteps:
@@ -64,7 +64,7 @@ class StudyRun:
 
     @cached_property
     def sample(self) -> DataFrame:
-        return self.steps.sample.checkpoint(eager=True)
+        return materialize(self.steps.sample, "sample")
 
     @cached_property
     def specs(self) -> dict:
@@ -412,7 +412,7 @@ def _summary(run: StudyRun) -> DataFrame:
 def summary_statistics(spark, folder):
     """Count, mean, std, min, quartiles and max of the five variables, written as CSV too."""
     run = StudyRun(spark, folder)
-    summary = _summary(run).checkpoint(eager=True)
+    summary = materialize(_summary(run), "summary")
     _write_summary_csv(run, summary)
     return summary
 
@@ -434,7 +434,7 @@ def _rounded_summary(summary: DataFrame) -> DataFrame:
 def summary_table_rounded(spark, folder):
     """The summary table rounded to four decimals (halves to even), written as CSV."""
     run = StudyRun(spark, folder)
-    summary = _summary(run).checkpoint(eager=True)
+    summary = materialize(_summary(run), "summary")
     _write_summary_csv(run, summary, rounded=True)
     return _rounded_summary(summary)
 
@@ -517,7 +517,7 @@ def descriptives_stage(spark, folder):
     run = StudyRun(spark, folder)
     out = run_folder(spark, "descriptives")
     write_panel(run.sample, f"{out}/sample")
-    summary = _summary(run).checkpoint(eager=True)
+    summary = materialize(_summary(run), "summary")
     write_table_csv(summary.orderBy("position").select(
         "label", "count", "mean", "std", "min", "p25", "p50", "p75", "max"), f"{out}/summary_csv",
         headers={"label": "", "p25": "25%", "p50": "50%", "p75": "75%"})
@@ -685,7 +685,7 @@ def leverage_study(spark, folder):
 
 def _run_leverage_study(run: StudyRun, out: str) -> DataFrame:
     res = S.leverage_study(run.spark, run.sample, run.t["model_specs"], run.t["hypotheses"], run.cfg)
-    table = res.table.checkpoint(eager=True)
+    table = materialize(res.table, "regression_table")
     _write_regression_csv(run, table, f"{out}/regression_csv")
     for name, frame in (("fe_re_gap", res.fe_re), ("ols_fe_gap", res.ols_fe),
                         ("hypothesis_verdicts", res.verdicts), ("coefficients", res.coefficients),

@@ -22,6 +22,7 @@ from ..operators import cleaning as C
 from ..operators import features as V
 from ..operators import inference as I
 from ..operators import regression as R
+from ..session import materialize
 from ..sources.pulls import newest_pull_records
 from ..sources.tables import read_table
 
@@ -104,7 +105,7 @@ def sample_steps(panel: DataFrame, cfg: StudyConfig = DEFAULT) -> SampleSteps:
                        cfg.sme_max_assets, cfg.sme_combine)
     ratios = add_study_ratios(sme, cfg)
     # The core rows feed several passes (bounds, clipping, counts): cut their lineage once.
-    core = C.drop_incomplete(ratios, cfg.core_vars).checkpoint(eager=True)
+    core = materialize(C.drop_incomplete(ratios, cfg.core_vars), "core")
     bounds = V.winsor_bounds(core, cfg.winsor_vars, cfg.winsor_lower, cfg.winsor_upper)
     wins = V.winsorize(core, cfg.winsor_vars, bounds=bounds)
     wins = V.add_interaction(wins, cfg.interaction, cfg.main, cfg.moderator)
@@ -158,7 +159,7 @@ class StudyContext:
         if self._within is None or not set(cols) <= set(self._within_cols):
             self._within = R.within_transform(self.sample, list(cols), self.cfg.entity,
                                               self.cfg.period)
-            self._within.frame = self._within.frame.checkpoint(eager=True)
+            self._within.frame = materialize(self._within.frame, "within")
             self._within_cols = cols
         return self._within
 
@@ -183,7 +184,7 @@ def fit_model(ctx: StudyContext, spec: ModelSpec) -> R.Fit:
 
 def study_context(sample: DataFrame, cfg: StudyConfig = DEFAULT) -> StudyContext:
     reg = regression_sample(sample, cfg).select(cfg.entity, cfg.period, *cfg.regression_vars)
-    return StudyContext(reg.checkpoint(eager=True), cfg)
+    return StudyContext(materialize(reg, "regression_sample"), cfg)
 
 
 @dataclass

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,3 +32,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one job run below the checkpoint root."""
     return f"{checkpoint_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write a stage result as a Parquet table in a new run folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint (the folder lies in the shared
+    checkpoint folder, so a lost executor costs a re-read, not a recomputation), takes one job
+    instead of a compute and a write pass, and later reads of the table prune columns and push
+    filters down to the files."""
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

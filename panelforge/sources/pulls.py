@@ -60,19 +60,26 @@ def parse_dates(df: DataFrame, cols=("datadate",)) -> DataFrame:
     return df.withColumns(fixes) if fixes else df
 
 
+_KEYS: dict[int, list[int]] = {}
+
+
 def _partition_keys(spark: SparkSession, n: int) -> list[int]:
     """For each partition index i < n, a small integer whose Spark hash lands in partition i.
 
     ``repartition(n, key)`` places a row in ``pmod(hash(key), n)``; keying each fiscal year by
     the integer found here gives exactly one partition per year with no collisions. The search
-    is a tiny job over ``50 * n`` integers."""
+    is a tiny job over ``50 * n`` integers; Spark's hash is fixed, so each ``n`` is searched
+    once per process."""
+    if n in _KEYS:
+        return _KEYS[n]
     found = (spark.range(0, 50 * n)
              .select(F.col("id"), F.pmod(F.hash(F.col("id")), F.lit(n)).alias("part"))
              .groupBy("part").agg(F.min("id").alias("id")).collect())
     keys = {r.part: r.id for r in found}
     if len(keys) < n:
         raise RuntimeError("could not find a partition key for every partition")
-    return [keys[i] for i in range(n)]
+    _KEYS[n] = [keys[i] for i in range(n)]
+    return _KEYS[n]
 
 
 def partition_by_period(df: DataFrame, period: str, periods: list[int],

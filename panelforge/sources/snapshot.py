@@ -15,6 +15,8 @@ unreadable files, and unions the years by column name.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,15 +72,17 @@ def snapshot_manifest(records: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFra
 
 def write_snapshot(records: DataFrame, root: str, pull_id: str,
                    source_columns: DataFrame | None = None, cfg: StudyConfig = DEFAULT,
-                   files_per_year: int = 1) -> str:
+                   files_per_year: int = 1, years: list[int] | None = None,
+                   manifest: DataFrame | None = None) -> str:
     """Write one pull's standard records as ``<root>/<pull_id>/`` with one Parquet file per
     fiscal year (``files_per_year`` splits a very large year over several files and tasks),
     the pull's source column list beside it when there is one, and its run manifest.
-    Fails rather than touch an existing snapshot."""
-    spark = records.sparkSession
+    Fails rather than touch an existing snapshot. ``years`` and ``manifest`` may be given when
+    already known (``write_snapshots`` computes them for all pulls at once)."""
     folder = f"{root.rstrip('/')}/{pull_id}"
     recs = parse_dates(records).withColumn(YEAR_KEY, F.col(cfg.period).cast("int"))
-    years = sorted(r[0] for r in recs.select(YEAR_KEY).distinct().collect())
+    if years is None:
+        years = sorted(r[0] for r in recs.select(YEAR_KEY).distinct().collect())
     if not years:
         raise ValueError(f"pull {pull_id} has no standard records to write")
     laid_out = partition_by_period(recs, YEAR_KEY, years, files_per_year)
@@ -88,18 +92,40 @@ def write_snapshot(records: DataFrame, root: str, pull_id: str,
         if not sidecar.isEmpty():
             (sidecar.orderBy("position").coalesce(1).write.mode("errorifexists")
              .option("header", True).csv(f"{folder}/_source_columns"))
-    manifest = snapshot_manifest(records, cfg).withColumn("written_at", F.current_timestamp())
+    if manifest is None:
+        manifest = snapshot_manifest(records, cfg)
+    manifest = manifest.withColumn("written_at", F.current_timestamp())
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/_manifest")
     return folder
 
 
 def write_snapshots(source: DataFrame, root: str, source_columns: DataFrame | None = None,
-                    cfg: StudyConfig = DEFAULT, files_per_year: int = 1) -> list[str]:
-    """Write a snapshot folder for every pull of the source (standard records only)."""
+                    cfg: StudyConfig = DEFAULT, files_per_year: int = 1,
+                    parallel: int = 4) -> list[str]:
+    """Write a snapshot folder for every pull of the source (standard records only).
+
+    The pulls' years and manifests come from one aggregate over all pulls (a few rows per pull),
+    and up to ``parallel`` pulls are written at once as concurrent Spark jobs."""
     recs = standard_records(source, cfg)
-    pulls = sorted(r[0] for r in recs.select(cfg.snapshot_col).distinct().collect())
-    return [write_snapshot(recs.where(F.col(cfg.snapshot_col) == p), root, p, source_columns,
-                           cfg, files_per_year) for p in pulls]
+    manifests = snapshot_manifest(recs, cfg).collect()
+    if not manifests:
+        return []
+    schema = snapshot_manifest(recs, cfg).schema
+    spark = source.sparkSession
+    with_list = set()
+    if source_columns is not None:
+        with_list = {r[0] for r in source_columns.select("pull_id").distinct().collect()}
+
+    def one(row) -> str:
+        pull = row[cfg.snapshot_col]
+        return write_snapshot(
+            recs.where(F.col(cfg.snapshot_col) == pull), root, pull,
+            source_columns if pull in with_list else None, cfg, files_per_year,
+            years=list(row["years_loaded"]), manifest=spark.createDataFrame([row], schema))
+
+    rows = sorted(manifests, key=lambda r: r[cfg.snapshot_col])
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(rows)))) as pool:
+        return list(pool.map(one, rows))
 
 
 def written_file_counts(spark: SparkSession, folder: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -129,12 +155,30 @@ def read_snapshot(spark: SparkSession, folder: str, years: list[int] | None = No
     if years is not None:
         wanted = {f"{YEAR_KEY}={y}" for y in years}
         keys = [k for k in keys if k in wanted]
-    frames = [f for f in (_read_year(spark, f"{folder}/{k}") for k in keys) if f is not None]
+    paths = [f"{folder}/{k}" for k in keys]
+    if not paths:
+        raise FileNotFoundError(f"no yearly folder in {folder}")
+    together = _read_years(spark, paths)
+    if together is not None:
+        return together
+    frames = [f for f in (_read_year(spark, p) for p in paths) if f is not None]
     if not frames:
         raise FileNotFoundError(f"no readable yearly file in {folder}")
     return union_by_name(frames)
 
 
+def _read_years(spark: SparkSession, paths: list[str]) -> DataFrame | None:
+    """All yearly folders in one scan when their schemas merge (the usual case). ``None`` when
+    they conflict (a column that is text in one year and a number in another) or nothing is
+    readable; the caller then reads year by year and unions by name."""
+    try:
+        df = (spark.read.option("ignoreCorruptFiles", "true").option("mergeSchema", "true")
+              .parquet(*paths))
+    except Exception:
+        return None
+    return df if df.columns else None
+
+
 def newest_snapshot(spark: SparkSession, root: str) -> str:
     """Name of the newest snapshot folder (names sort in time order)."""
     names = [n for n in list_folders(spark, root) if not n.startswith(("_", "."))]

@@ -87,3 +87,16 @@ def test_extract_lays_out_one_partition_per_year(spark, small):
                 .groupBy("p").agg(F.countDistinct("fyear").alias("years")).collect())
     assert all(r.years == 1 for r in per_part)
     assert out.rdd.getNumPartitions() == out.select("fyear").distinct().count()
+
+
+def test_yearly_files_with_drifting_types_union_as_text(spark):
+    folder = tempfile.mkdtemp(prefix="snapshot-") + "/2030-01-01_00-00-00"
+    spark.createDataFrame([("a", 2015.0, 1.5)], "gvkey string, fyear double, xrd double") \
+        .write.parquet(f"{folder}/year=2015")
+    spark.createDataFrame([("b", 2016.0, "n/a", 3.0)],
+                          "gvkey string, fyear double, xrd string, ebitda double") \
+        .write.parquet(f"{folder}/year=2016")
+    out = SN.read_snapshot(spark, folder)
+    assert dict(out.dtypes)["xrd"] == "string"
+    got = sorted((r.gvkey, r.xrd, r.ebitda) for r in out.collect())
+    assert got == [("a", "1.5", None), ("b", "n/a", 3.0)]
