@@ -90,19 +90,18 @@ def cast_period(df: DataFrame, period: str = "fyear") -> DataFrame:
 
 
 def sort_panel(df: DataFrame, entity: str = "gvkey", period: str = "fyear") -> DataFrame:
-    """Rows ordered by entity (text order) then period, NULLs last. For writing files use
-    ``sorted_for_write``, which keeps the order without moving a hot key onto one task."""
+    """Rows ordered by entity (text order) then period, NULLs last. A hash of the whole row
+    breaks ties, so the range partitioner can split one very large firm-year over several
+    tasks instead of sending all of it to one."""
     keys = [c for c in (entity, period) if c in df.columns]
-    return df.orderBy(*[F.col(c).asc_nulls_last() for c in keys])
+    tie = F.xxhash64(*df.columns)
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in keys], tie)
 
 
 def sorted_for_write(df: DataFrame, entity: str = "gvkey", period: str = "fyear") -> DataFrame:
-    """Globally sorted by (entity, period) for a file write. A hash of the whole row breaks
-    ties, so the range partitioner can split one very large firm-year over several tasks while
-    files still follow (entity, period) order."""
-    keys = [c for c in (entity, period) if c in df.columns]
-    tie = F.xxhash64(*df.columns)
-    return df.orderBy(*[F.col(c).asc_nulls_last() for c in keys], tie)
+    """Globally sorted by (entity, period) for a file write; files follow that order and a
+    busy firm-year is spread over several files (see ``sort_panel``)."""
+    return sort_panel(df, entity, period)
 
 
 def filter_quality(df: DataFrame, above: dict) -> DataFrame:
