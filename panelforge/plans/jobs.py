@@ -9,6 +9,7 @@ under the session's checkpoint folder (see ``panelforge.session``).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,7 +80,7 @@ class StudyRun:
 
     @cached_property
     def table_fits(self) -> dict:
-        return {m: self.fit(m) for m in S.table_models(self.specs)}
+        return S.fit_table_models(self.ctx, self.specs)
 
     @cached_property
     def labels(self) -> dict:
@@ -671,7 +672,7 @@ def hypothesis_verdicts(spark, folder):
     run = StudyRun(spark, folder)
     hyps = run.t["hypotheses"]
     needed = sorted({int(r.model_id) for r in hyps.select("model_id").distinct().collect()})
-    fits = {m: run.fit(m) for m in needed}
+    fits = S.fit_models(run.ctx, run.specs, needed)
     coefs = I.coefficient_frame(spark, fits, run.labels)
     return I.hypothesis_verdicts(hyps, coefs)
 
@@ -686,15 +687,23 @@ def leverage_study(spark, folder):
 def _run_leverage_study(run: StudyRun, out: str) -> DataFrame:
     res = S.leverage_study(run.spark, run.sample, run.t["model_specs"], run.t["hypotheses"], run.cfg)
     table = materialize(res.table, "regression_table")
-    _write_regression_csv(run, table, f"{out}/regression_csv")
-    for name, frame in (("fe_re_gap", res.fe_re), ("ols_fe_gap", res.ols_fe),
-                        ("hypothesis_verdicts", res.verdicts), ("coefficients", res.coefficients),
-                        ("fit_statistics", res.statistics)):
-        if frame is not None:
-            frame.coalesce(1).write.mode("overwrite").parquet(f"{out}/{name}")
+    reports = {"fe_re_gap": res.fe_re, "ols_fe_gap": res.ols_fe,
+               "hypothesis_verdicts": res.verdicts, "coefficients": res.coefficients,
+               "fit_statistics": res.statistics}
+    writes = [lambda: _write_regression_csv(run, table, f"{out}/regression_csv")]
+    writes += [lambda n=name, f=frame: f.coalesce(1).write.mode("overwrite").parquet(f"{out}/{n}")
+               for name, frame in reports.items() if frame is not None]
+    _run_concurrently(writes)
     return table
 
 
+def _run_concurrently(tasks, parallel: int = 4) -> None:
+    """Run independent small Spark jobs (report writes) at the same time."""
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for future in [pool.submit(t) for t in tasks]:
+            future.result()
+
+
 def full_study(spark, folder):
     """End to end: snapshots from the pulls, the newest snapshot loaded from its files, the
     clean panel and its manifest, the analysis sample and its summary table, and the regression

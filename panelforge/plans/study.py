@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -215,8 +216,23 @@ def table_models(specs: dict) -> list[int]:
     return sorted(m for m, s in specs.items() if s.in_table)
 
 
+def fit_models(ctx: StudyContext, specs: dict, ids=None, parallel: int = 4) -> dict:
+    """Fit the given models (all by default) on one shared sample.
+
+    The two-way transform that the fixed-effects models share is computed once first; the
+    fits themselves are independent, so up to ``parallel`` of them run as concurrent Spark
+    jobs. Returns ``{model_id: Fit}``."""
+    ids = sorted(specs) if ids is None else list(ids)
+    cfg = ctx.cfg
+    if any(specs[m].entity_effects == "fixed" for m in ids):
+        ctx.within([cfg.outcome, cfg.main, cfg.interaction, *cfg.controls])
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(ids)))) as pool:
+        fitted = list(pool.map(lambda m: fit_model(ctx, specs[m]), ids))
+    return dict(zip(ids, fitted))
+
+
 def fit_table_models(ctx: StudyContext, specs: dict) -> dict:
-    return {m: fit_model(ctx, specs[m]) for m in table_models(specs)}
+    return fit_models(ctx, specs, table_models(specs))
 
 
 def leverage_study(spark: SparkSession, sample: DataFrame, specs_df: DataFrame,
@@ -224,7 +240,7 @@ def leverage_study(spark: SparkSession, sample: DataFrame, specs_df: DataFrame,
     """All models on one shared sample, then the table, comparisons and verdicts."""
     specs = model_specs(specs_df)
     ctx = study_context(sample, cfg)
-    fits = {m: fit_model(ctx, s) for m, s in specs.items()}
+    fits = fit_models(ctx, specs)
     ids = table_models(specs)
     labels = {m: specs[m].label for m in specs}
     shown = {m: fits[m] for m in ids}
