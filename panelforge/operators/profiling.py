@@ -96,3 +96,14 @@ def column_ranges(df: DataFrame, cols) -> DataFrame:
     one = df.agg(*aggs)
     pairs = ", ".join(f"'{c}', `_lo{i}`, `_hi{i}`" for i, c in enumerate(cols))
     return one.select(F.expr(f"stack({len(cols)}, {pairs}) AS (variable, min, max)"))
+
+
+def select_labelled(df: DataFrame, labels) -> DataFrame:
+    """The given columns in the given order, each renamed to its display label (a label of
+    ``None`` keeps the column's name). ``labels`` is a list of ``(column, label)`` pairs or a
+    dict in display order."""
+    pairs = list(labels.items()) if isinstance(labels, dict) else list(labels)
+    missing = [c for c, _ in pairs if c not in df.columns]
+    if missing:
+        raise ValueError(f"missing column(s): {', '.join(missing)}")
+    return df.select(*[F.col(c).alias(label if label is not None else c) for c, label in pairs])

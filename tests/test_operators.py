@@ -200,3 +200,11 @@ def test_normalize_columns_refuses_collisions(spark):
     assert C.normalize_columns(df).columns == ["gvkey", "total_assets"]
     with pytest.raises(ValueError):
         C.normalize_columns(spark.createDataFrame([(1, 2)], "`A b` int, `a_b` int"))
+
+
+def test_select_labelled_orders_and_renames(spark):
+    df = spark.createDataFrame([(1.0, 2.0, "a")], "roa double, leverage double, gvkey string")
+    out = P.select_labelled(df, [("leverage", "Leverage"), ("roa", "ROA"), ("gvkey", None)])
+    assert out.columns == ["Leverage", "ROA", "gvkey"]
+    with pytest.raises(ValueError):
+        P.select_labelled(df, {"missing": "x"})

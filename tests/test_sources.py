@@ -100,3 +100,14 @@ def test_yearly_files_with_drifting_types_union_as_text(spark):
     assert dict(out.dtypes)["xrd"] == "string"
     got = sorted((r.gvkey, r.xrd, r.ebitda) for r in out.collect())
     assert got == [("a", "1.5", None), ("b", "n/a", 3.0)]
+
+
+def test_period_predicates_carry_the_record_filter():
+    from panelforge.sources.jdbc import period_predicates, standard_where
+    preds = period_predicates("fyear", [2015, 2016], standard_where())
+    assert preds == [
+        "fyear = 2015 AND (datafmt = 'HIST_STD' AND indfmt = 'INDL' AND popsrc = 'I' "
+        "AND consol = 'C')",
+        "fyear = 2016 AND (datafmt = 'HIST_STD' AND indfmt = 'INDL' AND popsrc = 'I' "
+        "AND consol = 'C')"]
+    assert period_predicates("k", ["it's"]) == ["k = 'it''s'"]
