@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.cleaning import nan_to_null_all
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -15,8 +17,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
-    """A written panel (clean panel or analysis sample), all columns; NaN was removed on write."""
-    return spark.read.parquet(path)
+    """A panel table (clean panel or analysis sample), all columns, with NaN in floating-point
+    columns read as NULL so that missing is one thing in every later step."""
+    return nan_to_null_all(spark.read.parquet(path))
 
 
 def write_panel(df: DataFrame, path: str) -> None:

@@ -111,3 +111,10 @@ def test_period_predicates_carry_the_record_filter():
         "fyear = 2016 AND (datafmt = 'HIST_STD' AND indfmt = 'INDL' AND popsrc = 'I' "
         "AND consol = 'C')"]
     assert period_predicates("k", ["it's"]) == ["k = 'it''s'"]
+
+
+def test_read_panel_reads_nan_as_null(spark):
+    from panelforge.sources.tables import read_panel, write_panel
+    path = tempfile.mkdtemp(prefix="panel-") + "/p"
+    write_panel(spark.createDataFrame([(1, float("nan")), (2, 1.5)], "k int, at double"), path)
+    assert sorted((r.k, r.at) for r in read_panel(spark, path).collect()) == [(1, None), (2, 1.5)]
