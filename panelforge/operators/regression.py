@@ -226,8 +226,9 @@ def within_transform(df: DataFrame, cols: list[str], entity: str, period: str,
 
 
 def _check_absorbed(df: DataFrame, xs: list[str], within_ss: np.ndarray, tol: float = 1e-10):
-    raw = df.agg(*[F.var_pop(c).alias(c) for c in xs]).first().asDict()
-    n = df.count()
+    raw = df.agg(F.count(F.lit(1)).alias("_rows"),
+                 *[F.var_pop(c).alias(c) for c in xs]).first().asDict()
+    n = raw["_rows"]
     for j, c in enumerate(xs):
         total = (raw[c] or 0.0) * n
         if total == 0 or within_ss[j] <= tol * total:
