@@ -722,8 +722,3 @@ def full_study(spark, folder):
         "label", "count", "mean", "std", "min", "p25", "p50", "p75", "max"), f"{out}/summary_csv",
         headers={"label": "", "p25": "25%", "p50": "50%", "p75": "75%"})
     return _run_leverage_study(run, f"{out}/regression")
-
-
-def entry_query(spark, folder):
-    """The flagship: the published regression table from the pulled records."""
-    return full_study(spark, folder)
