@@ -13,6 +13,7 @@ window that would put one firm's rows on one task.
 from __future__ import annotations
 
 import math
+import warnings
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -65,13 +66,16 @@ def _sym_from(values: dict, k: int, prefix: str) -> np.ndarray:
     return m
 
 
-def _scaled_inverse(m: np.ndarray) -> np.ndarray:
-    """Inverse of a symmetric positive-definite matrix after scaling to unit diagonal."""
+def _scaled_inverse(m: np.ndarray, max_condition: float = 1e12) -> np.ndarray:
+    """Inverse of a symmetric positive-definite matrix after scaling to unit diagonal. Refuses
+    a matrix whose scaled condition number exceeds ``max_condition`` (collinear regressors)."""
     d = np.sqrt(np.diag(m))
     if np.any(d == 0):
         raise ValueError("a regressor has no variation")
-    inv = np.linalg.inv(m / np.outer(d, d))
-    return inv / np.outer(d, d)
+    scaled = m / np.outer(d, d)
+    if np.linalg.cond(scaled) > max_condition:
+        raise ValueError("the regressors are collinear")
+    return np.linalg.inv(scaled) / np.outer(d, d)
 
 
 def _products(cols: list[Column], prefix: str) -> list[Column]:
@@ -270,6 +274,10 @@ def twfe_clustered(df: DataFrame, y: str, xs: list[str], entity: str, period: st
         c = big_n / (big_n - 1) * (n - 1) / (n - k - tcount)
     else:
         raise ValueError(f"unknown scale {scale!r}")
+    if within.rank_deficit > 0:
+        warnings.warn(f"the panel is not connected ({within.rank_deficit} extra period "
+                      "effect(s) absorbed); residual degrees of freedom assume a connected panel",
+                      stacklevel=2)
     v = c * bmat @ meat @ bmat
     se = np.sqrt(np.diag(v))
     t = beta / se

@@ -175,3 +175,19 @@ def test_regressor_absorbed_by_firm_effects_fails(spark, sample):
     with_const = sample.withColumn("firm_const", F.length("gvkey").cast("double"))
     with pytest.raises(ValueError):
         R.twfe_clustered(with_const, "roa", ["leverage", "firm_const"], "gvkey", "fyear")
+
+
+def test_collinear_regressors_fail(sample):
+    doubled = sample.withColumn("leverage_twice", F.col("leverage") * 2.0)
+    with pytest.raises(ValueError, match="collinear"):
+        R.pooled_ols(doubled, "roa", ["leverage", "leverage_twice"])
+
+
+def test_disconnected_panel_warns(spark):
+    # Two groups of made-up firms that never share a year: the period effects are not all
+    # identified from one connected panel.
+    rows = [(f"a{i}", 2000 + t, float(i + t), float((i * 7 + t * 3) % 5)) for i in range(4) for t in range(2)]
+    rows += [(f"b{i}", 2010 + t, float(i - t), float((i * 5 + t * 2) % 7)) for i in range(4) for t in range(2)]
+    df = spark.createDataFrame(rows, "gvkey string, fyear int, y double, x double")
+    with pytest.warns(UserWarning, match="not connected"):
+        R.twfe_clustered(df, "y", ["x"], "gvkey", "fyear")
