@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -104,17 +104,40 @@ def sorted_for_write(df: DataFrame, entity: str = "gvkey", period: str = "fyear"
     return sort_panel(df, entity, period)
 
 
+def quality_condition(above: dict) -> Column:
+    """Every ``col > bound``, strictly; NULL (and NaN) fails."""
+    conds = [F.coalesce(nan_to_null(F.col(c)) > F.lit(v), F.lit(False)) for c, v in above.items()]
+    return reduce(lambda a, b: a & b, conds)
+
+
 def filter_quality(df: DataFrame, above: dict) -> DataFrame:
     """Keep rows with every ``col > bound``, strictly; NULL (and NaN, made NULL on entry) fails."""
     _require(df, *above)
-    conds = [nan_to_null(F.col(c)) > F.lit(v) for c, v in above.items()]
-    return df.where(reduce(lambda a, b: a & b, conds))
+    return df.where(quality_condition(above))
+
+
+def min_size_condition(col: str = "at", floor: float = 1.0) -> Column:
+    """``col >= floor`` (inclusive); NULL fails."""
+    return F.coalesce(nan_to_null(F.col(col)) >= F.lit(floor), F.lit(False))
 
 
 def filter_min_size(df: DataFrame, col: str = "at", floor: float = 1.0) -> DataFrame:
     """Keep rows with ``col >= floor`` (inclusive)."""
     _require(df, col)
-    return df.where(nan_to_null(F.col(col)) >= F.lit(floor))
+    return df.where(min_size_condition(col, floor))
+
+
+def sme_condition(staff_col: str = "emp", max_staff: float = 0.25, assets_col: str = "at",
+                  max_assets: float = 43.0, combine: str = "or") -> Column:
+    """``staff < max_staff`` OR (by default) ``assets <= max_assets``, per row; a missing value
+    fails its own test only."""
+    staff = F.coalesce(nan_to_null(F.col(staff_col)) < F.lit(max_staff), F.lit(False))
+    assets = F.coalesce(nan_to_null(F.col(assets_col)) <= F.lit(max_assets), F.lit(False))
+    if combine == "or":
+        return staff | assets
+    if combine == "and":
+        return staff & assets
+    raise ValueError("combine must be 'or' or 'and'")
 
 
 def filter_sme(df: DataFrame, staff_col: str = "emp", max_staff: float = 0.25,
@@ -123,15 +146,7 @@ def filter_sme(df: DataFrame, staff_col: str = "emp", max_staff: float = 0.25,
     """Small and medium firm-years, tested per row: ``staff < max_staff`` OR (by default)
     ``assets <= max_assets``. With OR, a missing staff count passes when assets do."""
     _require(df, staff_col, assets_col)
-    staff = nan_to_null(F.col(staff_col)) < F.lit(max_staff)
-    assets = nan_to_null(F.col(assets_col)) <= F.lit(max_assets)
-    if combine == "or":
-        cond = F.coalesce(staff, F.lit(False)) | F.coalesce(assets, F.lit(False))
-    elif combine == "and":
-        cond = F.coalesce(staff, F.lit(False)) & F.coalesce(assets, F.lit(False))
-    else:
-        raise ValueError("combine must be 'or' or 'and'")
-    return df.where(cond)
+    return df.where(sme_condition(staff_col, max_staff, assets_col, max_assets, combine))
 
 
 def entity_counts(df: DataFrame, entity: str = "gvkey", period: str = "fyear") -> DataFrame:

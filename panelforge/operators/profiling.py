@@ -88,6 +88,14 @@ def attrition(steps: list[tuple[str, DataFrame]]) -> DataFrame:
                       .alias("rows_removed"))
 
 
+def attrition_from_counts(spark, counts: list[tuple[str, int]]) -> DataFrame:
+    """The attrition table from rows kept after each step, given in step order."""
+    rows = [(i + 1, name, int(n), 0 if i == 0 else int(counts[i - 1][1]) - int(n))
+            for i, (name, n) in enumerate(counts)]
+    return spark.createDataFrame(rows, "step_order int, step string, rows_kept bigint, "
+                                       "rows_removed bigint")
+
+
 def column_ranges(df: DataFrame, cols) -> DataFrame:
     """Minimum and maximum of each column over non-null values, one row per column."""
     aggs = []

@@ -366,13 +366,35 @@ def firm_obs_counts(spark, folder):
 
 
 def sample_attrition(spark, folder):
-    """Rows kept and removed by each step from the newest snapshot to the analysis sample."""
-    run = StudyRun(spark, folder)
-    c, s = run.clean, run.steps
-    return P.attrition([("snapshot", c.loaded), ("exact_duplicates", c.deduplicated),
-                        ("currency", c.currency), ("missing_keys", c.keyed),
-                        ("quality", s.quality), ("min_size", s.min_size), ("sme", s.sme),
-                        ("core_variables", s.core), ("min_obs", run.sample)])
+    """Rows kept and removed by each step from the newest snapshot to the analysis sample.
+
+    Three passes instead of one per step: one grouped count over the snapshot rows (its
+    groups are the de-duplicated rows, so the snapshot, de-duplication, currency and key
+    counts come from one shuffle with map-side combine), one pass over the stored clean panel
+    counting the cumulative filter conditions, and counts of the stored core and final tables."""
+    return _attrition(StudyRun(spark, folder))
+
+
+def _attrition(run: StudyRun) -> DataFrame:
+    cfg = run.cfg
+    loaded = run.clean.loaded
+    groups = loaded.groupBy(*loaded.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    euro = F.coalesce(F.col(cfg.currency_col) == F.lit(cfg.currency), F.lit(False))
+    keyed = euro & F.col(cfg.entity).isNotNull() & F.col(cfg.period).isNotNull()
+    head = groups.agg(F.sum("_copies").alias("snapshot"), F.count(F.lit(1)).alias("dedup"),
+                      F.count_if(euro).alias("currency"), F.count_if(keyed).alias("keyed")).first()
+    quality = C.quality_condition(dict(cfg.quality_above))
+    size = quality & C.min_size_condition(cfg.min_size_col, cfg.min_size)
+    sme = size & C.sme_condition(cfg.sme_staff_col, cfg.sme_max_staff, cfg.sme_assets_col,
+                                 cfg.sme_max_assets, cfg.sme_combine)
+    mid = run.panel.agg(F.count_if(quality).alias("quality"), F.count_if(size).alias("size"),
+                        F.count_if(sme).alias("sme")).first()
+    counts = [("snapshot", head["snapshot"] or 0), ("exact_duplicates", head["dedup"]),
+              ("currency", head["currency"] or 0), ("missing_keys", head["keyed"] or 0),
+              ("quality", mid["quality"] or 0), ("min_size", mid["size"] or 0),
+              ("sme", mid["sme"] or 0), ("core_variables", run.steps.core.count()),
+              ("min_obs", run.sample.count())]
+    return P.attrition_from_counts(run.spark, counts)
 
 
 def column_ranges(spark, folder):
@@ -530,7 +552,7 @@ def descriptives_stage(spark, folder):
         "leverage_binned_means": D.binned_means(run.sample, cfg.main, cfg.outcome, cfg.leverage_bins),
         "size_leverage_binned_medians": D.grouped_binned_medians(
             run.sample, cfg.main, cfg.moderator, cfg.outcome, cfg.size_bins),
-        "attrition": sample_attrition(spark, folder),
+        "attrition": _attrition(run),
         "column_ranges": P.column_ranges(run.steps.winsorized, cfg.winsor_vars),
     }
     for name, frame in figures.items():
