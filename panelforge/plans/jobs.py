@@ -59,6 +59,10 @@ class StudyRun:
     def panel(self) -> DataFrame:
         return materialize(self.clean.panel, "panel")
 
+    def adopt_panel(self, panel: DataFrame) -> None:
+        """Use an already written clean panel for the later stages of this run."""
+        self.__dict__["panel"] = panel
+
     @cached_property
     def steps(self) -> S.SampleSteps:
         return S.sample_steps(self.panel, self.cfg)
@@ -230,11 +234,21 @@ def clean_panel(spark, folder):
 
 
 def _write_clean(run: StudyRun, out: str) -> DataFrame:
+    """Write the sorted clean panel (which later stages of the run then read), its key-duplicate
+    report and its manifest."""
     cfg = run.cfg
-    write_panel(C.sorted_for_write(run.panel, cfg.entity, cfg.period), f"{out}/panel")
-    C.count_key_duplicates(run.clean.deduplicated, (cfg.entity, cfg.period)).write.mode(
-        "overwrite").parquet(f"{out}/key_duplicates")
-    manifest = _cleaning_manifest(run, f"{out}/panel")
+    panel_path = f"{out}/panel"
+
+    def panel():
+        write_panel(C.sorted_for_write(run.clean.panel, cfg.entity, cfg.period), panel_path)
+
+    def key_duplicates():
+        C.count_key_duplicates(run.clean.deduplicated, (cfg.entity, cfg.period)).write.mode(
+            "overwrite").parquet(f"{out}/key_duplicates")
+
+    _run_concurrently([panel, key_duplicates])
+    run.adopt_panel(read_panel(run.spark, panel_path))
+    manifest = _cleaning_manifest(run, panel_path)
     manifest.coalesce(1).write.mode("overwrite").parquet(f"{out}/manifest")
     return manifest
 
