@@ -118,10 +118,14 @@ def newest_pull_records(source: DataFrame, pull_log: DataFrame,
 
     This is the row set of loading the newest snapshot, expressed as one pruned scan: the pull
     name and the year list become literal filters that reach the Parquet reader."""
-    pull_id = newest_pull_id(source, cfg)
-    years = ok_periods(pull_log, pull_id, cfg)
-    if not years:
-        raise ValueError(f"the newest pull {pull_id} wrote no yearly file")
+    newest = source.agg(F.max(cfg.snapshot_col).alias("_newest"))
+    found = (pull_log.join(newest, F.col(cfg.snapshot_col) == F.col("_newest"))
+             .where(F.col("status") == "ok")
+             .select("_newest", F.col(cfg.period).cast("int").alias("p")).distinct().collect())
+    if not found:
+        raise ValueError(f"the newest pull {newest_pull_id(source, cfg)} wrote no yearly file")
+    pull_id = found[0]["_newest"]
+    years = sorted(r.p for r in found)
     out = standard_records(source.where(F.col(cfg.snapshot_col) == pull_id), cfg)
     return out.where(F.col(cfg.period).isin([float(y) for y in years]))
 
