@@ -336,6 +336,15 @@ def sme_filter(spark, folder):
     return StudyRun(spark, folder).steps.sme
 
 
+def sme_filter_both_limits(spark, folder):
+    """Small and medium firm-years meeting the staff and the balance-sheet limit together (the
+    stricter reading of the SME definition), from the same size-filtered rows."""
+    run = StudyRun(spark, folder)
+    cfg = run.cfg
+    return C.filter_sme(run.steps.min_size, cfg.sme_staff_col, cfg.sme_max_staff,
+                        cfg.sme_assets_col, cfg.sme_max_assets, combine="and")
+
+
 def sample_ratios(spark, folder):
     """SME rows with roa, leverage, ln_at, lev_x_size, capx_intensity and cash_ratio."""
     return StudyRun(spark, folder).steps.ratios
@@ -593,6 +602,16 @@ def twfe_clustered(spark, folder):
     return StudyRun(spark, folder).fit(2).to_frame(spark)
 
 
+def twfe_clustered_small_sample(spark, folder):
+    """Model 2 with the other common cluster factor, N/(N-1) (n-1)/(n-k-T), in place of n/df;
+    estimates are those of model 2, standard errors and p-values change."""
+    run = StudyRun(spark, folder)
+    cfg = run.cfg
+    within = run.ctx.within([cfg.outcome, cfg.main, cfg.interaction, *cfg.controls])
+    return R.twfe_clustered(run.ctx.sample, cfg.outcome, cfg.base_regressors, cfg.entity,
+                            cfg.period, within=within, scale="stata").to_frame(spark)
+
+
 def moderation_model(spark, folder):
     """Model 3: model 2 plus the leverage-size interaction."""
     return StudyRun(spark, folder).fit(3).to_frame(spark)

@@ -225,6 +225,8 @@ QUALITY_FILTER_SQL = f"WITH {SAMPLE_CTE}\nSELECT * FROM quality"
 MIN_SIZE_FILTER_SQL = f"WITH {SAMPLE_CTE}\nSELECT * FROM min_size"
 SME_FILTER_SQL = f"WITH {SAMPLE_CTE}\nSELECT * FROM sme"
 SAMPLE_RATIOS_SQL = f"WITH {SAMPLE_CTE}\nSELECT * FROM ratios"
+SME_FILTER_BOTH_LIMITS_SQL = f"""WITH {SAMPLE_CTE}
+SELECT * FROM min_size WHERE emp < 0.25 AND "at" <= 43"""
 ANALYSIS_SAMPLE_SQL = f"WITH {SAMPLE_CTE}\nSELECT * FROM sample"
 
 WINSOR_BOUNDS_SQL = f"""WITH {SAMPLE_CTE}

@@ -191,3 +191,16 @@ def test_disconnected_panel_warns(spark):
     df = spark.createDataFrame(rows, "gvkey string, fyear int, y double, x double")
     with pytest.warns(UserWarning, match="not connected"):
         R.twfe_clustered(df, "y", ["x"], "gvkey", "fyear")
+
+
+def test_twfe_small_sample_factor(spark, data_root, pdf):
+    folder = f"{data_root}/sf0.01"
+    default = {r.term: r for r in jobs.twfe_clustered(spark, folder).collect()}
+    other = {r.term: r for r in jobs.twfe_clustered_small_sample(spark, folder).collect()}
+    n, k = len(pdf), len(XS)
+    big_n, t = pdf["gvkey"].nunique(), pdf["fyear"].nunique()
+    dof = n - k - (big_n + t - 1)
+    ratio = np.sqrt((big_n / (big_n - 1) * (n - 1) / (n - k - t)) / (n / dof))
+    for term in XS:
+        assert other[term].estimate == pytest.approx(default[term].estimate, rel=1e-12)
+        assert other[term].std_error == pytest.approx(default[term].std_error * ratio, rel=1e-9)
