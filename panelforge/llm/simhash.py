@@ -145,18 +145,16 @@ def _node_links(distance: int):
 def near_links(prints: DataFrame, distance: int = 2, node_rows: int = NODE_ROWS) -> DataFrame:
     """Links ``a``, ``b`` that connect all of the distinct fingerprints in the column ``bits``
     which differ in at most ``distance`` bits."""
-    spark = prints.sparkSession
     rows = prints.select(F.lit(0).cast("long").alias("mask"), "bits")
-    masks, found, free = [0], None, 64
+    masks, found = [0], None
     while masks:
-        children = [(mask, child) for mask in masks for child in child_masks(mask, distance)]
-        steps = spark.createDataFrame([(_signed(a), _signed(b)) for a, b in children],
-                                      "mask long, child long")
-        nodes = rows.join(F.broadcast(steps), "mask").select(
-            F.col("child").alias("mask"), F.col("bits").bitwiseAND(F.col("child")).alias("pattern"),
-            "bits")
+        children = {mask: child_masks(mask, distance) for mask in masks}
+        steps = F.create_map(*(part for mask, kept in children.items() for part in (
+            F.lit(_signed(mask)), F.array(*(F.lit(_signed(child)) for child in kept)))))
+        nodes = rows.select(F.explode(steps[F.col("mask")]).alias("mask"), "bits").select(
+            "mask", F.col("bits").bitwiseAND(F.col("mask")).alias("pattern"), "bits")
         masks = []
-        if min(child.bit_count() for _, child in children) < 64 - FAN_OUT // 2:
+        if min(m.bit_count() for kept in children.values() for m in kept) < 64 - FAN_OUT // 2:
             large = materialize(nodes.groupBy("mask", "pattern").count()
                                 .filter(F.col("count") > node_rows).drop("count"), "large-nodes")
             masks = [row.mask & (1 << 64) - 1 for row in large.select("mask").distinct().collect()]
