@@ -72,6 +72,14 @@ class StudyConfig:
     fe_re_threshold: float = 0.005
     ols_fe_threshold: float = 20.0
 
+    @property
+    def study_columns(self) -> list[str]:
+        """Panel columns that the sample's filters, ratios and reports use."""
+        return list(dict.fromkeys([
+            self.entity, self.period, self.country_col, *self.quality_above, self.min_size_col,
+            self.sme_staff_col, self.sme_assets_col, self.assets, self.income,
+            *self.zero_filled.values()]))
+
     @property
     def base_regressors(self) -> list[str]:
         return [self.main, *self.controls]

@@ -3,8 +3,6 @@ attrition of a chain of filters. Each is one aggregate (or a top-k) over the pan
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,20 +72,6 @@ def value_counts(df: DataFrame, col: str, name: str = "rows") -> DataFrame:
     return df.groupBy(col).agg(F.count(F.lit(1)).cast("long").alias(name))
 
 
-def attrition(steps: list[tuple[str, DataFrame]]) -> DataFrame:
-    """Rows kept and removed by each successive step, given the frame after each step. The
-    counts are independent aggregates; their one-row results are unioned in step order."""
-    counts = [df.agg(F.count(F.lit(1)).cast("long").alias("rows_kept"))
-              .select(F.lit(i + 1).alias("step_order"), F.lit(name).alias("step"), "rows_kept")
-              for i, (name, df) in enumerate(steps)]
-    out = reduce(lambda a, b: a.unionByName(b), counts)
-    w = Window.orderBy("step_order")
-    prev = F.lag("rows_kept").over(w)
-    return out.select(F.col("step_order").cast("int"), "step", "rows_kept",
-                      F.coalesce(prev - F.col("rows_kept"), F.lit(0)).cast("long")
-                      .alias("rows_removed"))
-
-
 def attrition_from_counts(spark, counts: list[tuple[str, int]]) -> DataFrame:
     """The attrition table from rows kept after each step, given in step order."""
     rows = [(i + 1, name, int(n), 0 if i == 0 else int(counts[i - 1][1]) - int(n))

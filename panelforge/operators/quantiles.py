@@ -22,11 +22,15 @@ when ``t >= 0.5``.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
 
+LARGEST = sys.float_info.max
+
 
 def _long_form(df: DataFrame, cols, by) -> DataFrame:
     pairs = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in cols)
@@ -103,8 +107,9 @@ def _interpolate(wanted: DataFrame, values: DataFrame, by, keys) -> DataFrame:
     out = wanted.join(lo, keys + ["k_lo"], "left").join(hi, keys + ["k_hi"], "left")
     t = F.col("r") - F.col("k_lo").cast("double")
     diff = F.col("v_hi") - F.col("v_lo")
-    value = F.when(t >= 0.5, F.col("v_hi") - diff * (F.lit(1.0) - t)).otherwise(
-        F.col("v_lo") + diff * t)
+    value = (F.when((t == 0) | (F.col("v_lo") == F.col("v_hi")), F.col("v_lo"))
+             .when(t >= 0.5, F.col("v_hi") - diff * (F.lit(1.0) - t))
+             .otherwise(F.col("v_lo") + diff * t))
     # Groups with no value at all have no stats row; callers join on ``by`` as they need.
     return out.select(*by, "variable", "prob", "n", value.alias("value"))
 
@@ -129,9 +134,13 @@ def _resolve_leaves(long: DataFrame, leaf: DataFrame, keys) -> DataFrame:
 def _refine(long: DataFrame, big: DataFrame, keys, buckets: int) -> DataFrame:
     """Shrink each target's interval to the equal-width bucket that holds its rank."""
     cand = long.join(big, keys).where(F.col("x").between(F.col("lo"), F.col("hi")))
-    width = F.col("hi") - F.col("lo")
-    bucket = F.least(F.floor((F.col("x") - F.col("lo")) / width * F.lit(float(buckets))),
-                     F.lit(buckets - 1)).cast("int")
+    # Halves of values clipped to the finite range: no width overflows, and infinite values fall
+    # into the outermost buckets. Where clipping makes both ends equal, only they differ.
+    low, high, x = (F.greatest(F.least(F.col(c), F.lit(LARGEST)), F.lit(-LARGEST)) / 2
+                    for c in ("lo", "hi", "x"))
+    share = F.coalesce(F.try_divide(x - low, high - low),
+                       F.when(F.col("x") > F.col("lo"), 1.0).otherwise(0.0))
+    bucket = F.least(F.floor(share * F.lit(float(buckets))), F.lit(buckets - 1)).cast("int")
     hist = (cand.withColumn("bucket", bucket)
             .groupBy(*keys, "k", "below", "bucket")
             .agg(F.count(F.lit(1)).alias("c"), F.min("x").alias("bmin"), F.max("x").alias("bmax")))

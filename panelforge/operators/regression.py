@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ..functions.distributions import normal_two_sided, student_t_two_sided
 from ..session import materialize
@@ -89,10 +90,6 @@ def _p_values(t: np.ndarray, df: float | None) -> np.ndarray:
     return np.array([student_t_two_sided(float(v), float(df)) for v in t])
 
 
-def complete_cases(df: DataFrame, cols) -> DataFrame:
-    return df.na.drop(how="any", subset=list(cols))
-
-
 # --------------------------------------------------------------------------- pooled OLS / HC3
 
 def pooled_ols(df: DataFrame, y: str, xs: list[str], cov_type: str = "hc3") -> Fit:
@@ -126,7 +123,7 @@ def pooled_ols(df: DataFrame, y: str, xs: list[str], cov_type: str = "hc3") -> F
                        resid.alias("e"), w.alias("w"))
     zc = [F.col(f"z{i}") for i in range(k + 1)]
     meat_aggs = [F.sum(F.col("w") * zc[a] * zc[b]).alias(f"M{a}_{b}") for a, b in _sym_index(k + 1)]
-    meat_aggs += [F.sum(F.col("e") * F.col("e")).alias("ssr"), F.max(F.col("w")).alias("wmax")]
+    meat_aggs += [F.sum(F.col("e") * F.col("e")).alias("ssr")]
     mrow = second.agg(*meat_aggs).first().asDict()
     ssr = float(mrow["ssr"])
     # Coefficients in the centred basis z = [1, x - xbar]: Z'Z = diag(n, Sxx).
@@ -364,53 +361,52 @@ def alternating_projections(df: DataFrame, cols: list[str], entity: str, period:
     The rows never move during the iterations. Each entity's (period, count, sums) cells are
     gathered once into one row per entity (bounded by its number of periods, not rows); an
     iteration is then one narrow pass computing the entity effects from the current period
-    effects plus one tiny aggregate by period. The period effects travel as literals, so the
-    plan does not grow with the iterations. Returns the transformed frame and the pass count."""
+    effects plus one tiny aggregate by period. Periods are numbered from 1, and their effects
+    travel as one array literal per column, so neither the plan nor the cost of a look-up grows
+    with the number of periods. Returns the transformed frame and the pass count; raises if
+    ``max_iter`` passes are not enough."""
     J = len(cols)
     z = [F.col(c).cast("double") for c in cols]
+    spark = df.sparkSession
     cells = df.groupBy(entity, period).agg(
         F.count(F.lit(1)).alias("c"), *[F.sum(zj).alias(f"s{j}") for j, zj in enumerate(z)])
-    ent = cells.groupBy(entity).agg(
+    tot = cells.groupBy(period).agg(F.sum("c").alias("n"), *[
+        F.sum(f"s{j}").alias(f"S{j}") for j in range(J)]).orderBy(period).collect()
+    index = F.broadcast(spark.createDataFrame(
+        [(r[period], i) for i, r in enumerate(tot, 1)],
+        StructType([df.schema[period], StructField("_place", IntegerType())])))
+    ent = materialize(cells.join(index, period).groupBy(entity).agg(
         F.sum("c").alias("T"), *[F.sum(f"s{j}").alias(f"S{j}") for j in range(J)],
-        F.collect_list(F.struct(F.col(period).alias("t"), F.col("c").alias("c"))).alias("cells"))
-    ent = materialize(ent, "entity_cells")
-    tot = cells.groupBy(period).agg(F.sum("c").alias("n"),
-                                    *[F.sum(f"s{j}").alias(f"S{j}") for j in range(J)]).collect()
-    periods = sorted(r[period] for r in tot)
-    n_t = {r[period]: float(r["n"]) for r in tot}
-    s_t = {r[period]: [float(r[f"S{j}"]) for j in range(J)] for r in tot}
-    gamma = {p: [0.0] * J for p in periods}
-    iterations = 0
-
-    def gmap(values):
-        return F.create_map(*[x for p in periods for x in (F.lit(p), F.lit(float(values[p])))])
-
-    def alpha_expr(j, g):
-        m = gmap({p: g[p][j] for p in periods})
-        acc = F.aggregate("cells", F.lit(0.0), lambda a, x: a + x["c"] * m[x["t"]])
-        return (F.col(f"S{j}") - acc) / F.col("T")
-
-    while iterations < max_iter:
-        iterations += 1
-        alphas = [alpha_expr(j, gamma).alias(f"a{j}") for j in range(J)]
-        contrib = (ent.select(F.explode("cells").alias("x"), *alphas)
-                   .groupBy(F.col("x.t").alias("t"))
-                   .agg(*[F.sum(F.col("x.c") * F.col(f"a{j}")).alias(f"ca{j}") for j in range(J)])
-                   .collect())
-        new = {r["t"]: [(s_t[r["t"]][j] - r[f"ca{j}"]) / n_t[r["t"]] for j in range(J)]
-               for r in contrib}
-        max_dg = max(abs(new[p][j] - gamma[p][j]) for p in periods for j in range(J))
-        gamma = new
+        F.collect_list(F.struct(F.col("_place").alias("t"), "c")).alias("cells")), "entity_cells")
+    n_t = np.array([float(r["n"]) for r in tot])
+    s_t = np.array([[float(r[f"S{j}"]) for j in range(J)] for r in tot]).reshape(len(tot), J)
+    gamma = np.zeros_like(s_t)
+
+    def effects(j):
+        return F.lit(gamma[:, j])
+
+    def alphas():
+        return [((F.col(f"S{j}") - F.aggregate(
+            F.transform("cells", lambda x: x["c"] * F.get(effects(j), x["t"] - 1)),
+            F.lit(0.0), lambda a, x: a + x)) / F.col("T")).alias(f"a{j}") for j in range(J)]
+
+    for iterations in range(1, max_iter + 1):
+        moved = np.zeros_like(s_t)
+        for r in (ent.select(F.explode("cells").alias("x"), *alphas()).groupBy("x.t").agg(
+                *[F.sum(F.col("x.c") * F.col(f"a{j}")).alias(f"ca{j}") for j in range(J)]).collect()):
+            moved[r["t"] - 1] = [r[f"ca{j}"] for j in range(J)]
+        last, gamma = gamma, (s_t - moved) / n_t[:, None]
         # An entity effect moves by a row-weighted mean of the period-effect moves, so no row
         # value moves by more than this bound in the next entity step either.
-        if max_dg <= tol:
+        if np.abs(gamma - last).max(initial=0.0) <= tol:
             break
-    alphas = ent.select(entity, *[alpha_expr(j, gamma).alias(f"a{j}") for j in range(J)])
-    gm = [gmap({p: gamma[p][j] for p in periods}) for j in range(J)]
-    out = df.select(entity, period, *[zj.alias(c) for zj, c in zip(z, cols)]).join(alphas, entity)
-    out = out.select(entity, period, *[(F.col(c) - F.col(f"a{j}") - gm[j][F.col(period)]).alias(c)
-                                       for j, c in enumerate(cols)])
-    return out, iterations
+    else:
+        raise RuntimeError(f"the means did not settle within {max_iter} passes")
+    out = (df.select(entity, period, *[zj.alias(c) for zj, c in zip(z, cols)])
+           .join(ent.select(entity, *alphas()), entity).join(index, period))
+    return out.select(entity, period, *[
+        (F.col(c) - F.col(f"a{j}") - F.get(effects(j), F.col("_place") - 1)).alias(c)
+        for j, c in enumerate(cols)]), iterations
 
 
 def slopes_from_within(frame: DataFrame, y: str, xs: list[str]) -> np.ndarray:

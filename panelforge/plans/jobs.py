@@ -12,7 +12,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import COMPLETENESS_COLUMNS, DEFAULT, PREVIEW_COLUMNS, StudyConfig
@@ -38,8 +38,9 @@ class StudyRun:
     at most once per run and shared by the reports that need it."""
 
     def __init__(self, spark: SparkSession, folder: str, cfg: StudyConfig = DEFAULT,
-                 loaded: DataFrame | None = None):
-        self.spark, self.folder, self.cfg = spark, folder, cfg
+                 loaded: DataFrame | None = None, narrow: bool = False):
+        """``narrow`` stores only the columns that the sample and its reports use."""
+        self.spark, self.folder, self.cfg, self.narrow = spark, folder, cfg, narrow
         self.t = S.source_tables(spark, folder)
         self._loaded = loaded
 
@@ -57,15 +58,27 @@ class StudyRun:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return materialize(self.clean.panel, "panel")
+        panel = self.clean.panel
+        return materialize(panel.select(self.cfg.study_columns) if self.narrow else panel, "panel")
 
-    def adopt_panel(self, panel: DataFrame) -> None:
-        """Use an already written clean panel for the later stages of this run."""
-        self.__dict__["panel"] = panel
+    def adopt(self, stage: str, table: DataFrame) -> DataFrame:
+        """Use an already written table for the later stages of this run."""
+        self.__dict__[stage] = table
+        return table
 
     @cached_property
     def steps(self) -> S.SampleSteps:
-        return S.sample_steps(self.panel, self.cfg)
+        return S.SampleSteps(self.panel, self.cfg)
+
+    @cached_property
+    def unstored(self) -> S.SampleSteps:
+        """The steps over the clean panel as a plan, for reports that read it once."""
+        return S.SampleSteps(self.clean.panel, self.cfg)
+
+    def write_sample(self, path: str) -> DataFrame:
+        """Write the analysis sample to ``path``, where the later stages read it."""
+        write_panel(self.steps.sample, path)
+        return self.adopt("sample", read_panel(self.spark, path))
 
     @cached_property
     def sample(self) -> DataFrame:
@@ -108,12 +121,27 @@ def extract_standard_records(spark, folder):
     return X.extract_standard_records(run.t["fundamentals"], cfg=run.cfg)
 
 
-def _write_all_snapshots(run: StudyRun) -> str:
+def _write_all_snapshots(run: StudyRun, files_per_year: int | None = 1) -> str:
     root = run_folder(run.spark, "snapshots")
-    SN.write_snapshots(run.t["fundamentals"], root, run.t["source_columns"], run.cfg)
+    SN.write_snapshots(run.t["fundamentals"], root, run.t["source_columns"], run.cfg,
+                       files_per_year)
     return root
 
 
+def _load_newest(run: StudyRun, root: str) -> DataFrame:
+    """Write the newest pull as a snapshot folder below ``root``, its years split by size, and load
+    it. The paths of yearly files skipped as corrupt are written to ``<root>/_skipped``."""
+    source, cfg = run.t["fundamentals"], run.cfg
+    pull = X.newest_pull_id(source, cfg)
+    records = X.standard_records(source.where(F.col(cfg.snapshot_col) == pull), cfg)
+    SN.write_snapshot(records, root, pull, run.t["source_columns"], cfg, files_per_year=None)
+    skipped: list[str] = []
+    loaded = SN.read_latest_snapshot(run.spark, root, run.t["pull_log"], cfg, pull, skipped)
+    run.spark.createDataFrame([(path,) for path in skipped], "path string").coalesce(1).write.csv(
+        f"{root}/_skipped")
+    return loaded.drop(SN.YEAR_KEY)
+
+
 def snapshot_write(spark, folder):
     """Write every pull as a snapshot folder (one file per fiscal year, source column list,
     manifest) and report rows and distinct firms per written file, read back from the files."""
@@ -157,18 +185,16 @@ def source_schema_sidecar(spark, folder):
 
 
 def latest_snapshot_load(spark, folder):
-    """Write the pulls as snapshot folders, then load the newest folder only: its yearly
-    files that the pull log records as written, unioned by column name."""
-    run = StudyRun(spark, folder)
-    root = _write_all_snapshots(run)
-    return SN.read_latest_snapshot(spark, root, run.t["pull_log"], run.cfg)
+    """Write the newest pull as a snapshot folder and load it: its yearly files that the pull log
+    records as written, unioned by column name. Fails if that pull has no such rows."""
+    return _load_newest(StudyRun(spark, folder), run_folder(spark, "snapshots"))
 
 
 def union_pulls_by_name(spark, folder):
     """Standard records of every pull, read back from each pull's snapshot folder and unioned
     by column name; each row keeps its pull."""
     run = StudyRun(spark, folder)
-    root = _write_all_snapshots(run)
+    root = _write_all_snapshots(run, files_per_year=None)
     cols = run.t["fundamentals"].columns
     return SN.read_all_snapshots(spark, root).select(*cols)
 
@@ -189,8 +215,31 @@ def normalize_column_names(spark, folder):
 # ------------------------------------------------------------------------------ clean panel
 
 def drop_exact_duplicates(spark, folder):
-    """The newest snapshot with exact duplicate rows removed (values compared as loaded)."""
-    return StudyRun(spark, folder).clean.deduplicated
+    """The newest snapshot with exact duplicate rows removed (values compared as loaded); the
+    number of rows removed is written beside them."""
+    out = run_folder(spark, "deduplicated")
+    groups, columns = _row_copies(StudyRun(spark, folder))
+    groups.write.parquet(f"{out}/rows")
+    groups = spark.read.parquet(f"{out}/rows")
+    _copies_removed(groups).coalesce(1).write.parquet(f"{out}/removed")
+    return groups.select(columns)
+
+
+def _row_copies(run: StudyRun) -> tuple[DataFrame, list[str]]:
+    """The newest snapshot's distinct rows with their number of copies, and its own columns."""
+    loaded = run.clean.loaded
+    return loaded.groupBy(*loaded.columns).agg(F.count("*").alias("_copies")), loaded.columns
+
+
+def _copies_removed(groups: DataFrame) -> DataFrame:
+    before, after = F.coalesce(F.sum("_copies"), F.lit(0)), F.count("*")
+    return groups.agg(before.alias("rows_before"), (before - after).alias("rows_removed"),
+                      after.alias("rows_after"))
+
+
+def exact_duplicate_count(spark, folder):
+    """Rows of the newest snapshot before and after exact duplicates are removed."""
+    return _copies_removed(_row_copies(StudyRun(spark, folder))[0])
 
 
 def key_duplicate_count(spark, folder):
@@ -247,7 +296,7 @@ def _write_clean(run: StudyRun, out: str) -> DataFrame:
             "overwrite").parquet(f"{out}/key_duplicates")
 
     _run_concurrently([panel, key_duplicates])
-    run.adopt_panel(read_panel(run.spark, panel_path))
+    run.adopt("panel", read_panel(run.spark, panel_path))
     manifest = _cleaning_manifest(run, panel_path)
     manifest.coalesce(1).write.mode("overwrite").parquet(f"{out}/manifest")
     return manifest
@@ -268,21 +317,23 @@ def _cleaning_manifest(run: StudyRun, panel_path: str) -> DataFrame:
                      F.lit(size).cast("long").alias("output_bytes"))
 
 
-def clean_panel_incremental(spark, folder):
+def clean_panel_incremental(spark, folder, state: str | None = None):
     """The clean panel rebuilt from pull records read as a stream: the record table's files
     are the stream source, each micro-batch is staged by pull, and once the stream is drained
-    the newest pull's staged rows are cleaned. Returns the panel (unsorted)."""
+    the newest pull's staged rows are cleaned. Returns the panel (unsorted).
+
+    With a shared folder ``state``, a later call goes on where the last one stopped; without one,
+    the job starts afresh."""
     run = StudyRun(spark, folder)
     schema = run.t["fundamentals"].schema
-    out = run_folder(spark, "incremental")
-    records = (spark.readStream.schema(schema)
-               .option("pathGlobFilter", table_path("", "fundamentals").lstrip("/"))
-               .option("maxFilesPerTrigger", 1)
-               .parquet(folder))
-    query = INC.start_incremental_clean(records, out, f"{out}/_checkpoint", run.cfg,
+    state = state or run_folder(spark, "incremental")
+    # As a pattern, the path may name one file as well as a folder of part files.
+    records = spark.readStream.schema(schema).parquet(
+        table_path(folder, "fundamentals").removesuffix("t") + "[t]")
+    query = INC.start_incremental_clean(records, state, f"{state}/_checkpoint", run.cfg,
                                         available_now=True)
     query.awaitTermination()
-    return INC.newest_clean_panel(spark, out, schema, run.t["pull_log"], run.cfg)
+    return INC.newest_clean_panel(spark, state, schema, run.t["pull_log"], run.cfg)
 
 
 def cleaning_manifest(spark, folder):
@@ -302,7 +353,7 @@ def panel_overview(spark, folder):
 
 def period_counts(spark, folder):
     """Rows and distinct firms per fiscal year of the clean panel."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     return P.period_counts(run.panel, run.cfg.entity, run.cfg.period)
 
 
@@ -323,17 +374,17 @@ def panel_preview(spark, folder):
 
 def quality_filter(spark, folder):
     """Clean-panel rows with at > 0.1, sale > 0 and seq > 0."""
-    return StudyRun(spark, folder).steps.quality
+    return StudyRun(spark, folder).unstored.quality
 
 
 def min_size_filter(spark, folder):
     """Rows with at least one million of total assets."""
-    return StudyRun(spark, folder).steps.min_size
+    return StudyRun(spark, folder).unstored.min_size
 
 
 def sme_filter(spark, folder):
     """Small and medium firm-years by the staff or the balance-sheet limit."""
-    return StudyRun(spark, folder).steps.sme
+    return StudyRun(spark, folder).unstored.sme
 
 
 def sme_filter_both_limits(spark, folder):
@@ -341,18 +392,18 @@ def sme_filter_both_limits(spark, folder):
     stricter reading of the SME definition), from the same size-filtered rows."""
     run = StudyRun(spark, folder)
     cfg = run.cfg
-    return C.filter_sme(run.steps.min_size, cfg.sme_staff_col, cfg.sme_max_staff,
+    return C.filter_sme(run.unstored.min_size, cfg.sme_staff_col, cfg.sme_max_staff,
                         cfg.sme_assets_col, cfg.sme_max_assets, combine="and")
 
 
 def sample_ratios(spark, folder):
     """SME rows with roa, leverage, ln_at, lev_x_size, capx_intensity and cash_ratio."""
-    return StudyRun(spark, folder).steps.ratios
+    return StudyRun(spark, folder).unstored.ratios
 
 
 def winsor_bounds(spark, folder):
     """Pooled 1st and 99th percentile bounds of the four winsorized ratios."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     cfg = run.cfg
     q = exact_quantiles(run.steps.core, cfg.winsor_vars, [cfg.winsor_lower, cfg.winsor_upper])
     return _bounds_frame(q, cfg)
@@ -366,7 +417,7 @@ def _bounds_frame(q: DataFrame, cfg: StudyConfig) -> DataFrame:
 
 def approx_winsor_bounds(spark, folder):
     """The same bounds from Spark's quantile sketch, within 1/10000 of n in rank."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     cfg = run.cfg
     q = approx_quantiles(run.steps.core, cfg.winsor_vars, [cfg.winsor_lower, cfg.winsor_upper])
     return _bounds_frame(q, cfg)
@@ -375,14 +426,42 @@ def approx_winsor_bounds(spark, folder):
 def analysis_sample(spark, folder):
     """The analysis sample, written as a table and returned."""
     run = StudyRun(spark, folder)
-    out = run_folder(spark, "sample")
-    write_panel(run.sample, out)
-    return read_panel(spark, out)
+    return run.write_sample(run_folder(spark, "sample"))
+
+
+def sample_overview(spark, folder):
+    """Firm-years, firms, countries and years that the analysis sample covers."""
+    run = StudyRun(spark, folder, narrow=True)
+    cfg = run.cfg
+    return run.steps.sample.agg(
+        F.count("*").alias("rows"), F.countDistinct(cfg.entity).alias("firms"),
+        F.countDistinct(cfg.country_col).alias("countries"),
+        F.min(cfg.period).cast("int").alias("first_year"),
+        F.max(cfg.period).cast("int").alias("last_year"))
+
+
+def consecutive_year_runs(spark, folder):
+    """Each sample firm's years, gaps and longest run of consecutive years. The study's text asks
+    for three years in a row, while its sample rule counts rows."""
+    run = StudyRun(spark, folder, narrow=True)
+    firm, year = run.cfg.entity, F.col(run.cfg.period).cast("int")
+    years = run.steps.sample.select(firm, year.alias("year")).distinct()
+    place = F.row_number().over(Window.partitionBy(firm).orderBy("year"))
+    return (years.withColumn("run", F.col("year") - place)
+            .groupBy(firm, "run").agg(F.count("*").alias("length"), F.min("year").alias("first"),
+                                      F.max("year").alias("last"))
+            .groupBy(firm).agg(
+                F.sum("length").cast("int").alias("years"), F.min("first").alias("first_year"),
+                F.max("last").alias("last_year"),
+                (F.max("last") - F.min("first") + 1 - F.sum("length")).cast("int")
+                .alias("missing_years"),
+                F.max("length").cast("int").alias("longest_run"),
+                (F.max("length") >= 3).alias("three_in_a_row")))
 
 
 def firm_obs_counts(spark, folder):
     """Rows per firm in the winsorized sample and whether the firm meets the three-row rule."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     cfg = run.cfg
     return C.entity_counts(run.steps.winsorized, cfg.entity, cfg.period).withColumn(
         "kept", F.col("rows") >= cfg.min_obs)
@@ -395,13 +474,12 @@ def sample_attrition(spark, folder):
     groups are the de-duplicated rows, so the snapshot, de-duplication, currency and key
     counts come from one shuffle with map-side combine), one pass over the stored clean panel
     counting the cumulative filter conditions, and counts of the stored core and final tables."""
-    return _attrition(StudyRun(spark, folder))
+    return _attrition(StudyRun(spark, folder, narrow=True))
 
 
 def _attrition(run: StudyRun) -> DataFrame:
     cfg = run.cfg
-    loaded = run.clean.loaded
-    groups = loaded.groupBy(*loaded.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    groups, _ = _row_copies(run)
     euro = F.coalesce(F.col(cfg.currency_col) == F.lit(cfg.currency), F.lit(False))
     keyed = euro & F.col(cfg.entity).isNotNull() & F.col(cfg.period).isNotNull()
     head = groups.agg(F.sum("_copies").alias("snapshot"), F.count(F.lit(1)).alias("dedup"),
@@ -422,7 +500,7 @@ def _attrition(run: StudyRun) -> DataFrame:
 
 def column_ranges(spark, folder):
     """Minimum and maximum of the winsorized ratios before the three-row firm rule."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     return P.column_ranges(run.steps.winsorized, run.cfg.winsor_vars)
 
 
@@ -430,14 +508,14 @@ def column_ranges(spark, folder):
 
 def median_roa_by_year(spark, folder):
     """Rows and exact median return on assets per fiscal year of the analysis sample."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     return D.median_by_period(run.sample, run.cfg.period, run.cfg.outcome).select(
         run.cfg.period, "rows", F.col("median").alias("median_roa"))
 
 
 def approx_median_roa_by_year(spark, folder):
     """Exact rows and a sketch median of return on assets per fiscal year."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     cfg = run.cfg
     counts = run.sample.groupBy(cfg.period).agg(F.count(F.lit(1)).cast("long").alias("rows"))
     med = approx_quantiles(run.sample, [cfg.outcome], [0.5], by=[cfg.period]).select(
@@ -457,7 +535,7 @@ def _summary(run: StudyRun) -> DataFrame:
 
 def summary_statistics(spark, folder):
     """Count, mean, std, min, quartiles and max of the five variables, written as CSV too."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     summary = materialize(_summary(run), "summary")
     _write_summary_csv(run, summary)
     return summary
@@ -479,7 +557,7 @@ def _rounded_summary(summary: DataFrame) -> DataFrame:
 
 def summary_table_rounded(spark, folder):
     """The summary table rounded to four decimals (halves to even), written as CSV."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     summary = materialize(_summary(run), "summary")
     _write_summary_csv(run, summary, rounded=True)
     return _rounded_summary(summary)
@@ -487,13 +565,13 @@ def summary_table_rounded(spark, folder):
 
 def correlation_matrix(spark, folder):
     """Pairwise Pearson correlations of the five variables, all 25 ordered pairs."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     return D.correlation_matrix(run.sample, run.describe_order())
 
 
 def correlation_table_rounded(spark, folder):
     """The correlation matrix laid out with display labels and rounded to two decimals."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     order = run.describe_order()
     corr = D.correlation_matrix(run.sample, order)
     labels = {r.variable: r.label for r in run.variable_labels}
@@ -505,33 +583,33 @@ def correlation_table_rounded(spark, folder):
 
 def roa_histogram(spark, folder):
     """Return on assets in sixty equal-width bins, empty bins kept."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     return D.histogram(run.sample, run.cfg.outcome, run.cfg.histogram_bins)
 
 
 def roa_mean_median(spark, folder):
     """Non-null count, mean and exact median of return on assets."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     return D.mean_and_median(run.sample, run.cfg.outcome).select(
         "rows", F.col("mean").alias("mean_roa"), F.col("median").alias("median_roa"))
 
 
 def leverage_binned_means(spark, folder):
     """Mean leverage and return on assets in fifteen equal-width leverage bins."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     return D.binned_means(run.sample, run.cfg.main, run.cfg.outcome, run.cfg.leverage_bins)
 
 
 def size_leverage_binned_medians(spark, folder):
     """Median size and return on assets per leverage half and size bin."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     cfg = run.cfg
     return D.grouped_binned_medians(run.sample, cfg.main, cfg.moderator, cfg.outcome, cfg.size_bins)
 
 
 def leverage_bins(spark, folder):
     """Each sample row's equal-width leverage bin (0 to 14)."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     cfg = run.cfg
     binned, _ = V.bin_equal_width(run.sample, cfg.main, cfg.leverage_bins, "bin")
     return binned.select(cfg.entity, cfg.period, cfg.main, "bin")
@@ -539,7 +617,7 @@ def leverage_bins(spark, folder):
 
 def leverage_halves(spark, folder):
     """Each sample row's leverage half at the median, ties going low."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     cfg = run.cfg
     return V.bin_quantile(run.sample, cfg.main, name="grp").select(cfg.entity, cfg.period, cfg.main, "grp")
 
@@ -547,13 +625,13 @@ def leverage_halves(spark, folder):
 def labelled_variables(spark, folder):
     """The five variables of each sample row in display order (a written file heads them
     with their labels)."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     return run.sample.select(run.cfg.entity, run.cfg.period, *run.describe_order())
 
 
 def high_leverage_share(spark, folder):
     """Regression-sample firm-years with leverage strictly above the median, and their share."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     return D.share_above_median(run.ctx.sample, run.cfg.main)
 
 
@@ -562,7 +640,7 @@ def descriptives_stage(spark, folder):
     tables and the attrition and range reports; returns the summary table."""
     run = StudyRun(spark, folder)
     out = run_folder(spark, "descriptives")
-    write_panel(run.sample, f"{out}/sample")
+    run.write_sample(f"{out}/sample")
     summary = materialize(_summary(run), "summary")
     write_table_csv(summary.orderBy("position").select(
         "label", "count", "mean", "std", "min", "p25", "p50", "p75", "max"), f"{out}/summary_csv",
@@ -587,25 +665,25 @@ def descriptives_stage(spark, folder):
 
 def regression_sample_overview(spark, folder):
     """Observations and firms of the complete-case regression sample."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     return run.ctx.sample.agg(F.count(F.lit(1)).cast("long").alias("obs"),
                               F.countDistinct(run.cfg.entity).cast("long").alias("firms"))
 
 
 def pooled_ols_hc3(spark, folder):
     """Model 1: pooled least squares with HC3 robust errors."""
-    return StudyRun(spark, folder).fit(1).to_frame(spark)
+    return StudyRun(spark, folder, narrow=True).fit(1).to_frame(spark)
 
 
 def twfe_clustered(spark, folder):
     """Model 2: two-way fixed effects with firm-clustered errors."""
-    return StudyRun(spark, folder).fit(2).to_frame(spark)
+    return StudyRun(spark, folder, narrow=True).fit(2).to_frame(spark)
 
 
 def twfe_clustered_small_sample(spark, folder):
     """Model 2 with the other common cluster factor, N/(N-1) (n-1)/(n-k-T), in place of n/df;
     estimates are those of model 2, standard errors and p-values change."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     cfg = run.cfg
     within = run.ctx.within([cfg.outcome, cfg.main, cfg.interaction, *cfg.controls])
     return R.twfe_clustered(run.ctx.sample, cfg.outcome, cfg.base_regressors, cfg.entity,
@@ -614,7 +692,7 @@ def twfe_clustered_small_sample(spark, folder):
 
 def moderation_model(spark, folder):
     """Model 3: model 2 plus the leverage-size interaction."""
-    return StudyRun(spark, folder).fit(3).to_frame(spark)
+    return StudyRun(spark, folder, narrow=True).fit(3).to_frame(spark)
 
 
 def _re_frame(spark, fit: R.Fit, with_t: bool = True) -> DataFrame:
@@ -626,13 +704,23 @@ def _re_frame(spark, fit: R.Fit, with_t: bool = True) -> DataFrame:
 
 def random_effects(spark, folder):
     """The firm random-effects model without intercept or year effects."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     return _re_frame(spark, run.fit(4))
 
 
+def random_effects_errors(spark, folder):
+    """Classical standard errors and t-based p-values of the random-effects model."""
+    fit = StudyRun(spark, folder, narrow=True).fit(4)
+    return spark.createDataFrame(
+        [(*row, int(fit.df_resid)) for row in fit.rows()],
+        "term string, position int, estimate double, std_error double, t_stat double, "
+        "p_value double, df_resid bigint").select(
+        "term", "position", "estimate", "std_error", "t_stat", "df_resid", "p_value")
+
+
 def random_effects_intercept(spark, folder):
     """The firm random-effects model with a constant term."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     cfg = run.cfg
     fit = R.random_effects(run.ctx.sample, cfg.outcome, cfg.base_regressors, cfg.entity,
                            intercept=True)
@@ -641,14 +729,14 @@ def random_effects_intercept(spark, folder):
 
 def within_transform(spark, folder):
     """Outcome and regressors with firm and year effects removed, exactly."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     cfg = run.cfg
     return run.ctx.within(cfg.regression_vars).frame.select(cfg.entity, cfg.period, *cfg.regression_vars)
 
 
 def twfe_alternating_projections(spark, folder):
     """Model 2 slopes by alternating firm and year demeaning to convergence."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     cfg = run.cfg
     cols = [cfg.outcome, *cfg.base_regressors]
     frame, iterations = R.alternating_projections(run.ctx.sample, cols, cfg.entity, cfg.period)
@@ -659,14 +747,14 @@ def twfe_alternating_projections(spark, folder):
 
 def coefficient_table(spark, folder):
     """Estimates, errors, p-values and stars of models 1 to 3 in one long table."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     return I.coefficient_frame(spark, run.table_fits, run.labels).select(
         "model", "term", "estimate", "std_error", "p_value", "stars")
 
 
 def fit_statistics(spark, folder):
     """Observations, residual degrees of freedom and R-squared of models 1 to 3."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     return I.fit_statistics(spark, run.table_fits, run.labels).select("model", "nobs", "df_resid", "r2")
 
 
@@ -681,7 +769,7 @@ def _regression_table(run: StudyRun) -> DataFrame:
 
 def regression_table(spark, folder):
     """Models 1 to 3 side by side as the study publishes them."""
-    return _regression_table(StudyRun(spark, folder))
+    return _regression_table(StudyRun(spark, folder, narrow=True))
 
 
 def _table_headers(run: StudyRun) -> dict:
@@ -701,7 +789,7 @@ def _write_regression_csv(run: StudyRun, table: DataFrame, path: str) -> str:
 def regression_csv_roundtrip(spark, folder):
     """Write the regression table as one CSV file with display headers and read it back,
     every empty cell reading as ''."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     path = run_folder(spark, "regression_csv")
     _write_regression_csv(run, _regression_table(run), path)
     ids = S.table_models(run.specs)
@@ -712,19 +800,19 @@ def regression_csv_roundtrip(spark, folder):
 
 def fe_re_gap(spark, folder):
     """Leverage coefficient of two-way fixed effects versus random effects."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     return I.fe_re_gap(spark, run.fit(2), run.fit(4), run.cfg.main, run.cfg.fe_re_threshold)
 
 
 def ols_fe_gap(spark, folder):
     """Leverage coefficient of pooled OLS versus two-way fixed effects, in percent."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     return I.ols_fe_gap(spark, run.fit(1), run.fit(2), run.cfg.main, run.cfg.ols_fe_threshold)
 
 
 def hypothesis_verdicts(spark, folder):
     """Verdict of each hypothesis from its model's coefficient sign and p-value."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     hyps = run.t["hypotheses"]
     needed = sorted({int(r.model_id) for r in hyps.select("model_id").distinct().collect()})
     fits = S.fit_models(run.ctx, run.specs, needed)
@@ -735,7 +823,7 @@ def hypothesis_verdicts(spark, folder):
 def leverage_study(spark, folder):
     """The regression stage on the analysis sample: all models on one shared sample, the
     comparisons and verdicts (written beside the table), and the regression table as CSV."""
-    run = StudyRun(spark, folder)
+    run = StudyRun(spark, folder, narrow=True)
     return _run_leverage_study(run, run_folder(spark, "leverage_study"))
 
 
@@ -764,14 +852,11 @@ def full_study(spark, folder):
     clean panel and its manifest, the analysis sample and its summary table, and the regression
     table, each written; returns the regression table."""
     cfg = DEFAULT
-    tables = S.source_tables(spark, folder)
     out = run_folder(spark, "full_study")
-    root = f"{out}/snapshots"
-    SN.write_snapshots(tables["fundamentals"], root, tables["source_columns"], cfg)
-    loaded = SN.read_latest_snapshot(spark, root, tables["pull_log"], cfg)
+    loaded = _load_newest(StudyRun(spark, folder, cfg), f"{out}/snapshots")
     run = StudyRun(spark, folder, cfg, loaded=loaded)
     _write_clean(run, f"{out}/clean")
-    write_panel(run.sample, f"{out}/sample")
+    run.write_sample(f"{out}/sample")
     summary = _summary(run)
     write_table_csv(summary.orderBy("position").select(
         "label", "count", "mean", "std", "min", "p25", "p50", "p75", "max"), f"{out}/summary_csv",

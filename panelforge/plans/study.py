@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,16 +75,50 @@ def clean_panel(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
 
 # --------------------------------------------------------------------------- analysis sample
 
-@dataclass
 class SampleSteps:
-    quality: DataFrame
-    min_size: DataFrame
-    sme: DataFrame
-    ratios: DataFrame
-    core: DataFrame
-    bounds: dict
-    winsorized: DataFrame
-    sample: DataFrame
+    """The frame after each step from clean panel to analysis sample. Nothing runs before it is
+    asked for: the filters and ratios are plain projections of the panel, and only the steps from
+    winsorizing on compute the bounds, once."""
+
+    def __init__(self, panel: DataFrame, cfg: StudyConfig = DEFAULT):
+        self.panel, self.cfg = panel, cfg
+
+    @cached_property
+    def quality(self) -> DataFrame:
+        return C.filter_quality(self.panel, dict(self.cfg.quality_above))
+
+    @cached_property
+    def min_size(self) -> DataFrame:
+        return C.filter_min_size(self.quality, self.cfg.min_size_col, self.cfg.min_size)
+
+    @cached_property
+    def sme(self) -> DataFrame:
+        cfg = self.cfg
+        return C.filter_sme(self.min_size, cfg.sme_staff_col, cfg.sme_max_staff,
+                            cfg.sme_assets_col, cfg.sme_max_assets, cfg.sme_combine)
+
+    @cached_property
+    def ratios(self) -> DataFrame:
+        return add_study_ratios(self.sme, self.cfg)
+
+    @cached_property
+    def core(self) -> DataFrame:
+        return C.drop_incomplete(self.ratios, self.cfg.core_vars)
+
+    @cached_property
+    def bounds(self) -> dict:
+        cfg = self.cfg
+        return V.winsor_bounds(self.core, cfg.winsor_vars, cfg.winsor_lower, cfg.winsor_upper)
+
+    @cached_property
+    def winsorized(self) -> DataFrame:
+        cfg = self.cfg
+        return V.add_interaction(V.winsorize(self.core, cfg.winsor_vars, bounds=self.bounds),
+                                 cfg.interaction, cfg.main, cfg.moderator)
+
+    @cached_property
+    def sample(self) -> DataFrame:
+        return C.filter_min_obs(self.winsorized, self.cfg.entity, self.cfg.period, self.cfg.min_obs)
 
 
 def add_study_ratios(df: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -99,23 +134,8 @@ def add_study_ratios(df: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     return df.select(*order)
 
 
-def sample_steps(panel: DataFrame, cfg: StudyConfig = DEFAULT) -> SampleSteps:
-    quality = C.filter_quality(panel, dict(cfg.quality_above))
-    size = C.filter_min_size(quality, cfg.min_size_col, cfg.min_size)
-    sme = C.filter_sme(size, cfg.sme_staff_col, cfg.sme_max_staff, cfg.sme_assets_col,
-                       cfg.sme_max_assets, cfg.sme_combine)
-    ratios = add_study_ratios(sme, cfg)
-    # The core rows feed several passes (bounds, clipping, counts): cut their lineage once.
-    core = materialize(C.drop_incomplete(ratios, cfg.core_vars), "core")
-    bounds = V.winsor_bounds(core, cfg.winsor_vars, cfg.winsor_lower, cfg.winsor_upper)
-    wins = V.winsorize(core, cfg.winsor_vars, bounds=bounds)
-    wins = V.add_interaction(wins, cfg.interaction, cfg.main, cfg.moderator)
-    sample = C.filter_min_obs(wins, cfg.entity, cfg.period, cfg.min_obs)
-    return SampleSteps(quality, size, sme, ratios, core, bounds, wins, sample)
-
-
 def analysis_sample(panel: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    return sample_steps(panel, cfg).sample
+    return SampleSteps(panel, cfg).sample
 
 
 def regression_sample(sample: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -169,6 +189,8 @@ def fit_model(ctx: StudyContext, spec: ModelSpec) -> R.Fit:
     """Dispatch one model spec to its estimator."""
     cfg = ctx.cfg
     if spec.entity_effects == "none" and not spec.time_effects:
+        if not spec.intercept:
+            raise ValueError("pooled least squares is fitted with a constant")
         return R.pooled_ols(ctx.sample, spec.outcome, spec.regressors,
                             "hc3" if spec.cov_type == "hc3" else "unadjusted")
     if spec.entity_effects == "fixed" and spec.time_effects:

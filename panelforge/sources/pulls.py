@@ -117,7 +117,8 @@ def newest_pull_records(source: DataFrame, pull_log: DataFrame,
     """The newest pull's standard records restricted to the years its log records as written.
 
     This is the row set of loading the newest snapshot, expressed as one pruned scan: the pull
-    name and the year list become literal filters that reach the Parquet reader."""
+    name and the year list become literal filters that reach the Parquet reader. Raises if there
+    is no such row; an older pull never takes its place."""
     newest = source.agg(F.max(cfg.snapshot_col).alias("_newest"))
     found = (pull_log.join(newest, F.col(cfg.snapshot_col) == F.col("_newest"))
              .where(F.col("status") == "ok")
@@ -127,7 +128,10 @@ def newest_pull_records(source: DataFrame, pull_log: DataFrame,
     pull_id = found[0]["_newest"]
     years = sorted(r.p for r in found)
     out = standard_records(source.where(F.col(cfg.snapshot_col) == pull_id), cfg)
-    return out.where(F.col(cfg.period).isin([float(y) for y in years]))
+    out = out.where(F.col(cfg.period).isin([float(y) for y in years]))
+    if out.isEmpty():
+        raise ValueError(f"the newest pull {pull_id} has no standard records in its written years")
+    return out
 
 
 def union_by_name(frames: list[DataFrame]) -> DataFrame:

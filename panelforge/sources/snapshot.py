@@ -15,6 +15,7 @@ unreadable files, and unions the years by column name.
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +23,15 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, StudyConfig
 from ..functions.expressions import normalized_name
-from .pulls import (filters_text, parse_dates, partition_by_period, standard_records,
+from .pulls import (filters_text, ok_periods, parse_dates, partition_by_period, standard_records,
                     union_by_name)
 
 YEAR_KEY = "year"
 
+# How Spark reports a file that is no Parquet file, and files whose columns differ in type.
+CORRUPT = "CANNOT_READ_FILE_FOOTER|UNABLE_TO_INFER_SCHEMA|is not a Parquet file"
+CONFLICT = "CANNOT_MERGE_SCHEMA|CANNOT_MERGE_INCOMPATIBLE"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -72,10 +77,11 @@ def snapshot_manifest(records: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFra
 
 def write_snapshot(records: DataFrame, root: str, pull_id: str,
                    source_columns: DataFrame | None = None, cfg: StudyConfig = DEFAULT,
-                   files_per_year: int = 1, years: list[int] | None = None,
+                   files_per_year: int | None = 1, years: list[int] | None = None,
                    manifest: DataFrame | None = None) -> str:
     """Write one pull's standard records as ``<root>/<pull_id>/`` with one Parquet file per
-    fiscal year (``files_per_year`` splits a very large year over several files and tasks),
+    fiscal year (``files_per_year`` splits a very large year over several files and tasks; with
+    None, Spark splits years by their size),
     the pull's source column list beside it when there is one, and its run manifest.
     Fails rather than touch an existing snapshot. ``years`` and ``manifest`` may be given when
     already known (``write_snapshots`` computes them for all pulls at once)."""
@@ -85,7 +91,8 @@ def write_snapshot(records: DataFrame, root: str, pull_id: str,
         years = sorted(r[0] for r in recs.select(YEAR_KEY).distinct().collect())
     if not years:
         raise ValueError(f"pull {pull_id} has no standard records to write")
-    laid_out = partition_by_period(recs, YEAR_KEY, years, files_per_year)
+    laid_out = (partition_by_period(recs, YEAR_KEY, years, files_per_year) if files_per_year
+                else recs.hint("rebalance", YEAR_KEY))
     laid_out.write.mode("errorifexists").partitionBy(YEAR_KEY).parquet(folder)
     if source_columns is not None:
         sidecar = source_columns_sidecar(source_columns, pull_id)
@@ -100,7 +107,7 @@ def write_snapshot(records: DataFrame, root: str, pull_id: str,
 
 
 def write_snapshots(source: DataFrame, root: str, source_columns: DataFrame | None = None,
-                    cfg: StudyConfig = DEFAULT, files_per_year: int = 1,
+                    cfg: StudyConfig = DEFAULT, files_per_year: int | None = 1,
                     parallel: int = 4) -> list[str]:
     """Write a snapshot folder for every pull of the source (standard records only).
 
@@ -137,46 +144,71 @@ def written_file_counts(spark: SparkSession, folder: str, cfg: StudyConfig = DEF
                  F.countDistinct(cfg.entity).cast("long").alias("firms")))
 
 
-def _read_year(spark: SparkSession, path: str) -> DataFrame | None:
-    """One yearly folder; corrupt files inside it are skipped. ``mergeSchema`` makes schema
-    inference look past a corrupt first file. ``None`` when nothing in it is readable."""
-    try:
-        df = (spark.read.option("ignoreCorruptFiles", "true").option("mergeSchema", "true")
-              .parquet(path))
-    except Exception:
-        return None
-    return df if df.columns else None
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Data files of one folder, in order."""
+    p, fs = _fs(spark, path)
+    return sorted(s.getPath().toString() for s in fs.listStatus(p)
+                  if s.isFile() and not s.getPath().getName().startswith(("_", ".")))
 
 
-def read_snapshot(spark: SparkSession, folder: str, years: list[int] | None = None) -> DataFrame:
+def _read_if(spark: SparkSession, paths: list[str], unless: str) -> DataFrame | None:
+    """The files as one table, or ``None`` on an error that matches ``unless``; others are raised."""
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(*paths)
+    except Exception as error:
+        if re.search(unless, str(error)):
+            return None
+        raise
+
+
+def read_years(spark: SparkSession, folder: str, years: list[int] | None = None,
+               skipped: list[str] | None = None) -> dict[int, DataFrame | None]:
+    """Each yearly folder's readable files; ``None`` for a year without any. Paths of corrupt files
+    are added to ``skipped``. Any other error, such as a denied or failing storage, is raised."""
+    found = {}
+    for name in list_folders(spark, folder):
+        year = name.removeprefix(f"{YEAR_KEY}=")
+        if year == name or (years is not None and int(year) not in years):
+            continue
+        files = list_files(spark, f"{folder}/{name}")
+        frames = {f: _read_if(spark, [f], CORRUPT) for f in files}
+        if skipped is not None:
+            skipped += [f for f, frame in frames.items() if frame is None]
+        readable = [frame for frame in frames.values() if frame is not None]
+        found[int(year)] = union_by_name(readable) if readable else None
+    return found
+
+
+def read_snapshot(spark: SparkSession, folder: str, years: list[int] | None = None,
+                  skipped: list[str] | None = None) -> DataFrame:
     """All readable yearly files of one snapshot folder, unioned by column name (a column
-    missing from a year is NULL there; text-versus-number conflicts become text)."""
-    keys = [f for f in list_folders(spark, folder) if f.startswith(f"{YEAR_KEY}=")]
-    if years is not None:
-        wanted = {f"{YEAR_KEY}={y}" for y in years}
-        keys = [k for k in keys if k in wanted]
-    paths = [f"{folder}/{k}" for k in keys]
-    if not paths:
+    missing from a year is NULL there; text-versus-number conflicts become text). Paths of corrupt
+    files, which are left out, are added to ``skipped``.
+
+    One scan reads all files unless one is corrupt or their types conflict."""
+    keys = [f for f in list_folders(spark, folder) if f.startswith(f"{YEAR_KEY}=") and (
+        years is None or int(f.removeprefix(f"{YEAR_KEY}=")) in years)]
+    if not keys:
         raise FileNotFoundError(f"no yearly folder in {folder}")
-    together = _read_years(spark, paths)
+    together = _read_if(spark, [f"{folder}/{k}" for k in keys], f"{CORRUPT}|{CONFLICT}")
     if together is not None:
         return together
-    frames = [f for f in (_read_year(spark, p) for p in paths) if f is not None]
+    frames = [f for f in read_years(spark, folder, years, skipped).values() if f is not None]
     if not frames:
         raise FileNotFoundError(f"no readable yearly file in {folder}")
     return union_by_name(frames)
 
 
-def _read_years(spark: SparkSession, paths: list[str]) -> DataFrame | None:
-    """All yearly folders in one scan when their schemas merge (the usual case). ``None`` when
-    they conflict (a column that is text in one year and a number in another) or nothing is
-    readable; the caller then reads year by year and unions by name."""
-    try:
-        df = (spark.read.option("ignoreCorruptFiles", "true").option("mergeSchema", "true")
-              .parquet(*paths))
-    except Exception:
-        return None
-    return df if df.columns else None
+def read_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per yearly folder of a snapshot: ``fyear``, ``file_name``, ``status`` (``read``, or
+    ``skipped`` if none of its files is readable) and the ``rows`` read."""
+    rows = []
+    for year, frame in read_years(spark, folder).items():
+        count = 0 if frame is None else frame.count()
+        rows.append((year, f"fyear_{year}.parquet", "skipped" if frame is None else "read", count))
+    if all(status == "skipped" for _, _, status, _ in rows):
+        raise FileNotFoundError(f"no readable yearly file in {folder}")
+    return spark.createDataFrame(rows, "fyear int, file_name string, status string, rows bigint")
 
 
 def newest_snapshot(spark: SparkSession, root: str) -> str:
@@ -188,16 +220,14 @@ def newest_snapshot(spark: SparkSession, root: str) -> str:
 
 
 def read_latest_snapshot(spark: SparkSession, root: str, pull_log: DataFrame | None = None,
-                         cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Load the newest snapshot only, never falling back to an older one. With a pull log,
-    only the years it records as written (status ``ok``) for that pull are read."""
-    name = newest_snapshot(spark, root)
-    years = None
-    if pull_log is not None:
-        years = [r[0] for r in pull_log.where((F.col(cfg.snapshot_col) == name)
-                                              & (F.col("status") == "ok"))
-                 .select(F.col(cfg.period).cast("int")).distinct().collect()]
-    return read_snapshot(spark, f"{root.rstrip('/')}/{name}", years)
+                         cfg: StudyConfig = DEFAULT, pull_id: str | None = None,
+                         skipped: list[str] | None = None) -> DataFrame:
+    """Load the newest snapshot only, never falling back to an older one: the folder of
+    ``pull_id``, the newest pull, or else the newest folder. With a pull log, only the years it
+    records as written (status ``ok``) for that pull are read."""
+    name = pull_id or newest_snapshot(spark, root)
+    years = None if pull_log is None else ok_periods(pull_log, name, cfg)
+    return read_snapshot(spark, f"{root.rstrip('/')}/{name}", years, skipped)
 
 
 def read_all_snapshots(spark: SparkSession, root: str) -> DataFrame:

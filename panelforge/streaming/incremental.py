@@ -6,6 +6,8 @@ written under ``<root>/staged/batch_id=<id>/pull_id=<pull>/``. A batch folder is
 whole when its batch is run again, and Structured Streaming replays an unfinished batch with the
 same id and rows after a restart, so a stop never loses or repeats rows.
 
+Each batch also notes the greatest pull name among all its records, standard or not.
+
 The clean panel is then read from the staged rows of the newest pull only: the pull name is a
 partition value, so older pulls' files are pruned away (rows of an older pull that arrive late
 never reach the result), and the batch steps of the clean panel (exact de-duplication across
@@ -28,8 +30,15 @@ def staged_path(root: str) -> str:
     return f"{root.rstrip('/')}/staged"
 
 
+def newest_path(root: str) -> str:
+    return f"{root.rstrip('/')}/newest"
+
+
 def stage_batch(batch: DataFrame, batch_id: int, root: str, cfg: StudyConfig = DEFAULT) -> None:
-    """Write one micro-batch's distinct standard records under its batch id, by pull."""
+    """Write one micro-batch's distinct standard records under its batch id, by pull, and its
+    newest pull."""
+    (batch.agg(F.max(cfg.snapshot_col).alias("newest")).write.mode("overwrite")
+     .parquet(f"{newest_path(root)}/batch_id={int(batch_id)}"))
     rows = standard_records(batch, cfg).dropDuplicates()
     (rows.write.mode("overwrite").partitionBy(cfg.snapshot_col)
      .parquet(f"{staged_path(root)}/batch_id={int(batch_id)}"))
@@ -63,15 +72,18 @@ def newest_clean_panel(spark: SparkSession, root: str, records_schema: StructTyp
                        pull_log: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """The clean panel of the newest pull staged so far (unsorted).
 
-    The newest pull's years are restricted to those its log records as written, exactly as
+    Raises if the newest pull that arrived has no standard record; an older one never takes its
+    place. The newest pull's years are restricted to those its log records as written, exactly as
     loading its snapshot would; the result equals the batch clean panel of the same rows."""
     staged = (spark.read.schema(staged_schema(records_schema, cfg))
               .parquet(staged_path(root)).drop("batch_id"))
-    newest = staged.agg(F.max(cfg.snapshot_col)).first()[0]
+    newest = spark.read.parquet(newest_path(root)).agg(F.max("newest")).first()[0]
     if newest is None:
-        raise ValueError("no standard record has arrived yet")
+        raise ValueError("no record of a pull has arrived yet")
     years = ok_periods(pull_log, newest, cfg)
     loaded = (staged.where(F.col(cfg.snapshot_col) == newest)
               .where(F.col(cfg.period).isin([float(y) for y in years]))
               .select(*records_schema.fieldNames()))
+    if loaded.isEmpty():
+        raise ValueError(f"the newest pull {newest} has no standard records in its written years")
     return S.clean_panel(loaded, cfg)

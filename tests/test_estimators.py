@@ -5,6 +5,7 @@ The Spark jobs never hold more than k x k or T x T matrices; here the whole desi
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,6 +130,23 @@ def test_alternating_projections_match_exact_slopes(run, sample):
     assert rel(slopes, exact) < 1e-6
 
 
+def test_alternating_projections_raise_unless_settled(sample):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        R.alternating_projections(sample, ["roa", *XS], "gvkey", "fyear", max_iter=2)
+
+
+def test_alternating_projections_with_thousands_of_periods(spark):
+    random = np.random.default_rng(6)
+    firm, period = np.repeat(np.arange(300), 40), random.integers(0, 3000, 12_000)
+    x = random.normal(size=12_000) + firm * 0.01
+    y = 0.7 * x + firm * 0.02 + np.sin(period)
+    df = spark.createDataFrame(pd.DataFrame({"firm": firm, "day": period, "y": y, "x": x}))
+    frame, _ = R.alternating_projections(df, ["y", "x"], "firm", "day", tol=1e-9)
+    assert abs(R.slopes_from_within(frame, "y", ["x"])[0] - 0.7) < 1e-7
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("\n") < 20 and "map(" not in plan.toString()
+
+
 @pytest.mark.parametrize("intercept", [False, True])
 def test_random_effects_formulas(sample, pdf, intercept):
     fit = R.random_effects(sample, "roa", XS, "gvkey", intercept=intercept)

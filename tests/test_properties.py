@@ -46,3 +46,12 @@ def test_bin_counts_sum_to_non_null_count(spark, xs, n):
     binned, _ = V.bin_equal_width(df, "x", n)
     bins = [r.bin for r in binned.collect() if r.bin is not None]
     assert len(bins) == non_null and all(0 <= b < n for b in bins)
+
+
+@pytest.mark.parametrize("leaf", [5, 100_000])
+def test_infinite_values_rank_last_at_every_size(spark, leaf):
+    xs = [float(i) for i in range(40)] + [float("inf"), float("-inf"), 1.7e308]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    got = {r.prob: r.value for r in exact_quantiles(df, ["x"], [0.0, 0.5, 0.75, 1.0],
+                                                    leaf_rows=leaf).collect()}
+    assert got == {0.0: float("-inf"), 0.5: 20.0, 0.75: 30.5, 1.0: float("inf")}

@@ -112,3 +112,18 @@ def test_gaps_and_verdicts_follow_the_fits(spark, folder, coefs, stats, labels):
 def test_flagship_matches_stage_by_stage_table(spark, folder, table):
     full = jobs.full_study(spark, folder).orderBy("row_order").collect()
     assert [tuple(r) for r in full] == [tuple(r) for r in table]
+
+
+def test_sample_overview_and_year_runs(spark, monkeypatch):
+    rows = [("1", 2015, "FRA"), ("1", 2016, "FRA"), ("1", 2016, "FRA"), ("1", 2018, None),
+            ("1 ", 2020, "DEU")]
+    table = spark.createDataFrame(rows, "gvkey string, fyear int, loc string")
+
+    class Steps:
+        sample = table
+
+    monkeypatch.setattr(jobs.StudyRun, "steps", Steps)
+    monkeypatch.setattr(jobs.S, "source_tables", lambda *_: {})
+    assert [tuple(r) for r in jobs.sample_overview(spark, "").collect()] == [(5, 2, 2, 2015, 2020)]
+    assert sorted(tuple(r) for r in jobs.consecutive_year_runs(spark, "").collect()) == [
+        ("1", 3, 2015, 2018, 1, 2, False), ("1 ", 1, 2020, 2020, 0, 1, False)]

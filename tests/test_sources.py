@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelforge.config import DEFAULT
 from panelforge.sources import snapshot as SN
 from panelforge.sources.csv import read_table_csv, write_table_csv
-from panelforge.sources.pulls import extract_standard_records, union_by_name
+from panelforge.sources.pulls import extract_standard_records, standard_records, union_by_name
 
 
 def test_snapshot_round_trip_one_file_per_year(spark, small):
@@ -118,3 +118,37 @@ def test_read_panel_reads_nan_as_null(spark):
     path = tempfile.mkdtemp(prefix="panel-") + "/p"
     write_panel(spark.createDataFrame([(1, float("nan")), (2, 1.5)], "k int, at double"), path)
     assert sorted((r.k, r.at) for r in read_panel(spark, path).collect()) == [(1, None), (2, 1.5)]
+
+
+def test_only_corrupt_files_are_skipped_and_reported(spark):
+    folder = tempfile.mkdtemp(prefix="snapshot-") + "/2030-01-01_00-00-00"
+    for year in (2015, 2016, 2017):
+        (spark.range(10).selectExpr("id", f"{year}.0 AS fyear").repartition(2)
+         .write.parquet(f"{folder}/year={year}"))
+    damaged = SN.list_files(spark, f"{folder}/year=2016") + SN.list_files(spark, f"{folder}/year=2017")[:1]
+    for path in (path.removeprefix("file:") for path in damaged):
+        os.remove(f"{os.path.dirname(path)}/.{os.path.basename(path)}.crc")
+        with open(path, "w") as file:  # damage made up for the test
+            file.write("not a table, but long enough to be read as one")
+    skipped = []
+    rows = SN.read_snapshot(spark, folder, skipped=skipped)
+    assert sorted(skipped) == sorted(damaged) and 10 < rows.count() < 20
+    report = {r.fyear: (r.file_name, r.status, r.rows) for r in SN.read_report(spark, folder).collect()}
+    assert report[2015] == ("fyear_2015.parquet", "read", 10)
+    assert report[2016] == ("fyear_2016.parquet", "skipped", 0)
+    assert report[2017][1] == "read" and 0 < report[2017][2] < 10
+
+
+def test_a_year_may_span_several_files(spark, small):
+    source = spark.read.parquet(f"{small}/fundamentals.parquet")
+    root = tempfile.mkdtemp(prefix="snapshots-")
+    pull = source.agg(F.max("pull_id")).first()[0]
+    records = standard_records(source.where(F.col("pull_id") == pull))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    try:
+        folder = SN.write_snapshot(records.repartition(6), root, pull, files_per_year=None)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    names = SN.list_folders(spark, folder)
+    assert any(len(SN.list_files(spark, f"{folder}/{n}")) > 1 for n in names if n.startswith("year="))
+    assert SN.read_snapshot(spark, folder).count() == records.count()
