@@ -8,14 +8,26 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 
+ROW = F.monotonically_increasing_id
 
-def numbered(docs: DataFrame, name: str, whole: bool = False, **more: Column) -> DataFrame:
-    """A stored table with ``row_no`` (unique), ``doc_id``, and ``more``; if ``whole``, also
-    ``doc``, a struct of all columns, which keeps their names apart from the operator's."""
-    kept = [F.struct("*").alias("doc")] if whole else []
+
+def repeatable(docs: DataFrame) -> DataFrame:
+    """``docs`` such that every reading gives the same rows in the same order, and so the same
+    numbers. A table does; a plan that shuffles may not, so its result is stored first."""
+    plan = docs._jdf.queryExecution().executedPlan().toString()
+    return materialize(docs, "input") if "Exchange" in plan else docs
+
+
+def numbered(docs: DataFrame, name: str, **more: Column) -> DataFrame:
+    """A stored table with ``row_no`` (unique), ``doc_id``, and the columns ``more``."""
     return materialize(docs.select(
-        "doc_id", *kept, *(column.alias(key) for key, column in more.items()),
-        F.monotonically_increasing_id().alias("row_no")), name)
+        "doc_id", *(column.alias(key) for key, column in more.items()), ROW().alias("row_no")), name)
+
+
+def whole(docs: DataFrame) -> DataFrame:
+    """Repeatable ``docs`` with the same ``row_no``, and all columns in the struct ``doc``, which
+    keeps their names apart from an operator's."""
+    return docs.select(F.struct("*").alias("doc"), ROW().alias("row_no"))
 
 
 def first_row() -> Column:
@@ -24,6 +36,6 @@ def first_row() -> Column:
     return F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_no"))
 
 
-def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents of whole ``rows`` whose ``row_no`` isn't in ``dropped``."""
-    return rows.join(dropped.select("row_no"), "row_no", "left_anti").select("doc.*")
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Repeatable ``docs`` but for the rows whose ``row_no`` is in ``dropped``."""
+    return whole(docs).join(dropped.select("row_no"), "row_no", "left_anti").select("doc.*")
