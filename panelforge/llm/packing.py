@@ -28,7 +28,7 @@ WINDOW = 2048
 OPEN_WINDOWS = 64
 END_OF_TEXT = 1
 MERGED_AT_ONCE = 256
-WINDOWS_AT_ONCE = 1000
+WINDOWS_AT_ONCE = 256
 LONG_PIECE = 2000
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, ids array<int>, doc_tokens long, "
@@ -56,12 +56,12 @@ def encoder(path: str) -> Callable[[str], np.ndarray]:
     ranks = {bytes(spelled[c] for c in piece): i for piece, i in spec["model"]["vocab"].items()
              if piece not in special}
     fast = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    steady = tokenizers.Tokenizer.from_file(path)
+    steady = cache(lambda: tokenizers.Tokenizer.from_file(path))  # rarely needed
 
     def encode(text: str) -> np.ndarray:
         if len(text) > LONG_PIECE and (
                 max(map(len, text.split()), default=0) > LONG_PIECE or " " * LONG_PIECE in text):
-            return np.array(steady.encode(text, add_special_tokens=False).ids, np.uint32)
+            return np.array(steady().encode(text, add_special_tokens=False).ids, np.uint32)
         return np.array(fast.encode(text, allowed_special="all"), np.uint32)
 
     return encode
