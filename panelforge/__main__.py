@@ -24,7 +24,7 @@ def available() -> dict:
     for name, fn in vars(jobs).items():
         if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != jobs.__name__:
             continue
-        if list(inspect.signature(fn).parameters) == ["spark", "folder"]:
+        if list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]:
             out[name] = fn
     return out
 

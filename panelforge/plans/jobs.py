@@ -9,7 +9,6 @@ under the session's checkpoint folder (see ``panelforge.session``).
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,7 +23,7 @@ from ..operators import inference as I
 from ..operators import profiling as P
 from ..operators import regression as R
 from ..operators.quantiles import approx_quantiles, exact_quantiles
-from ..session import materialize, run_folder
+from ..session import concurrently, job, materialize, run_folder
 from ..sources import pulls as X
 from ..sources import snapshot as SN
 from ..sources.csv import read_table_csv, write_table_csv
@@ -115,6 +114,7 @@ class StudyRun:
 
 # ----------------------------------------------------------------------- extraction / snapshots
 
+@job
 def extract_standard_records(spark, folder):
     """Standard records of the newest pull, fiscal years 2015-2024, one partition per year."""
     run = StudyRun(spark, folder)
@@ -142,6 +142,7 @@ def _load_newest(run: StudyRun, root: str) -> DataFrame:
     return loaded.drop(SN.YEAR_KEY)
 
 
+@job
 def snapshot_write(spark, folder):
     """Write every pull as a snapshot folder (one file per fiscal year, source column list,
     manifest) and report rows and distinct firms per written file, read back from the files."""
@@ -155,6 +156,7 @@ def snapshot_write(spark, folder):
     return X.union_by_name(frames)
 
 
+@job
 def snapshot_manifest(spark, folder):
     """Per pull: fiscal years loaded, first and last year, rows, firms and the filters."""
     run = StudyRun(spark, folder)
@@ -162,6 +164,7 @@ def snapshot_manifest(spark, folder):
         "pull_id", "years_loaded", "first_year", "last_year", "total_rows", "firms", "filters")
 
 
+@job
 def chunk_row_counts(spark, folder):
     """Per logged (pull, year): the outcome, the standard records of that year, and whether
     the count agrees with the outcome (rows when written, none otherwise)."""
@@ -177,6 +180,7 @@ def chunk_row_counts(spark, folder):
         "pull_id", "fyear", "status", "file_name", rows.alias("rows"), ok.alias("rows_per_file_ok"))
 
 
+@job
 def source_schema_sidecar(spark, folder):
     """Each pull's saved source column list with normalised names."""
     run = StudyRun(spark, folder)
@@ -184,12 +188,14 @@ def source_schema_sidecar(spark, folder):
         "pull_id", "position", "name", "data_type", "nullable")
 
 
+@job
 def latest_snapshot_load(spark, folder):
     """Write the newest pull as a snapshot folder and load it: its yearly files that the pull log
     records as written, unioned by column name. Fails if that pull has no such rows."""
     return _load_newest(StudyRun(spark, folder), run_folder(spark, "snapshots"))
 
 
+@job
 def union_pulls_by_name(spark, folder):
     """Standard records of every pull, read back from each pull's snapshot folder and unioned
     by column name; each row keeps its pull."""
@@ -199,6 +205,7 @@ def union_pulls_by_name(spark, folder):
     return SN.read_all_snapshots(spark, root).select(*cols)
 
 
+@job
 def normalize_column_names(spark, folder):
     """Every distinct source column name, its normalised form, and whether another name of the
     same pull normalises to the same value."""
@@ -214,6 +221,7 @@ def normalize_column_names(spark, folder):
 
 # ------------------------------------------------------------------------------ clean panel
 
+@job
 def drop_exact_duplicates(spark, folder):
     """The newest snapshot with exact duplicate rows removed (values compared as loaded); the
     number of rows removed is written beside them."""
@@ -237,22 +245,26 @@ def _copies_removed(groups: DataFrame) -> DataFrame:
                       after.alias("rows_after"))
 
 
+@job
 def exact_duplicate_count(spark, folder):
     """Rows of the newest snapshot before and after exact duplicates are removed."""
     return _copies_removed(_row_copies(StudyRun(spark, folder))[0])
 
 
+@job
 def key_duplicate_count(spark, folder):
     """Surplus rows and affected keys of (gvkey, fyear) after exact de-duplication."""
     run = StudyRun(spark, folder)
     return C.count_key_duplicates(run.clean.deduplicated, (run.cfg.entity, run.cfg.period))
 
 
+@job
 def filter_currency(spark, folder):
     """Euro-reporting rows after exact de-duplication."""
     return StudyRun(spark, folder).clean.currency
 
 
+@job
 def distinct_currencies(spark, folder):
     """Rows per distinct reporting currency (exact text, NULL its own value) after
     de-duplication."""
@@ -260,6 +272,7 @@ def distinct_currencies(spark, folder):
     return P.value_counts(run.clean.deduplicated, run.cfg.currency_col).select("curcd", "rows")
 
 
+@job
 def coerce_numeric(spark, folder):
     """How each distinct R&D text of the newest snapshot converts to a number or NULL."""
     loaded = StudyRun(spark, folder).loaded
@@ -267,12 +280,14 @@ def coerce_numeric(spark, folder):
     return texts.select("xrd_text", parse_numeric_text(F.col("xrd_text")).alias("xrd"))
 
 
+@job
 def top_countries(spark, folder):
     """Fifteen most frequent headquarters countries among euro rows after de-duplication."""
     run = StudyRun(spark, folder)
     return P.top_values(run.clean.currency, run.cfg.country_col, 15, "rows")
 
 
+@job
 def clean_panel(spark, folder):
     """The clean panel: written sorted by (gvkey, fyear) with its cleaning manifest and
     key-duplicate report, and returned sorted."""
@@ -295,7 +310,7 @@ def _write_clean(run: StudyRun, out: str) -> DataFrame:
         C.count_key_duplicates(run.clean.deduplicated, (cfg.entity, cfg.period)).write.mode(
             "overwrite").parquet(f"{out}/key_duplicates")
 
-    _run_concurrently([panel, key_duplicates])
+    concurrently([panel, key_duplicates])
     run.adopt("panel", read_panel(run.spark, panel_path))
     manifest = _cleaning_manifest(run, panel_path)
     manifest.coalesce(1).write.mode("overwrite").parquet(f"{out}/manifest")
@@ -317,6 +332,7 @@ def _cleaning_manifest(run: StudyRun, panel_path: str) -> DataFrame:
                      F.lit(size).cast("long").alias("output_bytes"))
 
 
+@job
 def clean_panel_incremental(spark, folder, state: str | None = None):
     """The clean panel rebuilt from pull records read as a stream: the record table's files
     are the stream source, each micro-batch is staged by pull, and once the stream is drained
@@ -336,6 +352,7 @@ def clean_panel_incremental(spark, folder, state: str | None = None):
     return INC.newest_clean_panel(spark, state, schema, run.t["pull_log"], run.cfg)
 
 
+@job
 def cleaning_manifest(spark, folder):
     """Write the clean panel and return the one-row manifest of that cleaning run."""
     run = StudyRun(spark, folder)
@@ -344,6 +361,7 @@ def cleaning_manifest(spark, folder):
     return spark.read.parquet(f"{out}/manifest")
 
 
+@job
 def panel_overview(spark, folder):
     """Rows, columns, firms, first and last year, countries and currencies of the clean panel."""
     run = StudyRun(spark, folder)
@@ -351,17 +369,20 @@ def panel_overview(spark, folder):
     return P.panel_overview(run.panel, cfg.entity, cfg.period, cfg.country_col, cfg.currency_col)
 
 
+@job
 def period_counts(spark, folder):
     """Rows and distinct firms per fiscal year of the clean panel."""
     run = StudyRun(spark, folder, narrow=True)
     return P.period_counts(run.panel, run.cfg.entity, run.cfg.period)
 
 
+@job
 def completeness(spark, folder):
     """Percent non-missing of twelve accounts variables of the clean panel, with a bar."""
     return P.completeness(StudyRun(spark, folder).panel, COMPLETENESS_COLUMNS)
 
 
+@job
 def panel_preview(spark, folder):
     """First ten rows of the sorted clean panel for eleven identifying and accounts columns."""
     run = StudyRun(spark, folder)
@@ -372,21 +393,25 @@ def panel_preview(spark, folder):
 
 # -------------------------------------------------------------------------- analysis sample
 
+@job
 def quality_filter(spark, folder):
     """Clean-panel rows with at > 0.1, sale > 0 and seq > 0."""
     return StudyRun(spark, folder).unstored.quality
 
 
+@job
 def min_size_filter(spark, folder):
     """Rows with at least one million of total assets."""
     return StudyRun(spark, folder).unstored.min_size
 
 
+@job
 def sme_filter(spark, folder):
     """Small and medium firm-years by the staff or the balance-sheet limit."""
     return StudyRun(spark, folder).unstored.sme
 
 
+@job
 def sme_filter_both_limits(spark, folder):
     """Small and medium firm-years meeting the staff and the balance-sheet limit together (the
     stricter reading of the SME definition), from the same size-filtered rows."""
@@ -396,11 +421,13 @@ def sme_filter_both_limits(spark, folder):
                         cfg.sme_assets_col, cfg.sme_max_assets, combine="and")
 
 
+@job
 def sample_ratios(spark, folder):
     """SME rows with roa, leverage, ln_at, lev_x_size, capx_intensity and cash_ratio."""
     return StudyRun(spark, folder).unstored.ratios
 
 
+@job
 def winsor_bounds(spark, folder):
     """Pooled 1st and 99th percentile bounds of the four winsorized ratios."""
     run = StudyRun(spark, folder, narrow=True)
@@ -415,6 +442,7 @@ def _bounds_frame(q: DataFrame, cfg: StudyConfig) -> DataFrame:
     return wide.toDF("variable", "lower", "upper")
 
 
+@job
 def approx_winsor_bounds(spark, folder):
     """The same bounds from Spark's quantile sketch, within 1/10000 of n in rank."""
     run = StudyRun(spark, folder, narrow=True)
@@ -423,12 +451,14 @@ def approx_winsor_bounds(spark, folder):
     return _bounds_frame(q, cfg)
 
 
+@job
 def analysis_sample(spark, folder):
     """The analysis sample, written as a table and returned."""
     run = StudyRun(spark, folder)
     return run.write_sample(run_folder(spark, "sample"))
 
 
+@job
 def sample_overview(spark, folder):
     """Firm-years, firms, countries and years that the analysis sample covers."""
     run = StudyRun(spark, folder, narrow=True)
@@ -440,6 +470,7 @@ def sample_overview(spark, folder):
         F.max(cfg.period).cast("int").alias("last_year"))
 
 
+@job
 def consecutive_year_runs(spark, folder):
     """Each sample firm's years, gaps and longest run of consecutive years. The study's text asks
     for three years in a row, while its sample rule counts rows."""
@@ -459,6 +490,7 @@ def consecutive_year_runs(spark, folder):
                 (F.max("length") >= 3).alias("three_in_a_row")))
 
 
+@job
 def firm_obs_counts(spark, folder):
     """Rows per firm in the winsorized sample and whether the firm meets the three-row rule."""
     run = StudyRun(spark, folder, narrow=True)
@@ -467,6 +499,7 @@ def firm_obs_counts(spark, folder):
         "kept", F.col("rows") >= cfg.min_obs)
 
 
+@job
 def sample_attrition(spark, folder):
     """Rows kept and removed by each step from the newest snapshot to the analysis sample.
 
@@ -498,6 +531,7 @@ def _attrition(run: StudyRun) -> DataFrame:
     return P.attrition_from_counts(run.spark, counts)
 
 
+@job
 def column_ranges(spark, folder):
     """Minimum and maximum of the winsorized ratios before the three-row firm rule."""
     run = StudyRun(spark, folder, narrow=True)
@@ -506,6 +540,7 @@ def column_ranges(spark, folder):
 
 # ------------------------------------------------------------------------------ descriptives
 
+@job
 def median_roa_by_year(spark, folder):
     """Rows and exact median return on assets per fiscal year of the analysis sample."""
     run = StudyRun(spark, folder, narrow=True)
@@ -513,6 +548,7 @@ def median_roa_by_year(spark, folder):
         run.cfg.period, "rows", F.col("median").alias("median_roa"))
 
 
+@job
 def approx_median_roa_by_year(spark, folder):
     """Exact rows and a sketch median of return on assets per fiscal year."""
     run = StudyRun(spark, folder, narrow=True)
@@ -533,6 +569,7 @@ def _summary(run: StudyRun) -> DataFrame:
         "position", "variable", "label", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
+@job
 def summary_statistics(spark, folder):
     """Count, mean, std, min, quartiles and max of the five variables, written as CSV too."""
     run = StudyRun(spark, folder, narrow=True)
@@ -555,6 +592,7 @@ def _rounded_summary(summary: DataFrame) -> DataFrame:
         "label", "count", *[round_half_even(F.col(c), 4).alias(c) for c in stats])
 
 
+@job
 def summary_table_rounded(spark, folder):
     """The summary table rounded to four decimals (halves to even), written as CSV."""
     run = StudyRun(spark, folder, narrow=True)
@@ -563,12 +601,14 @@ def summary_table_rounded(spark, folder):
     return _rounded_summary(summary)
 
 
+@job
 def correlation_matrix(spark, folder):
     """Pairwise Pearson correlations of the five variables, all 25 ordered pairs."""
     run = StudyRun(spark, folder, narrow=True)
     return D.correlation_matrix(run.sample, run.describe_order())
 
 
+@job
 def correlation_table_rounded(spark, folder):
     """The correlation matrix laid out with display labels and rounded to two decimals."""
     run = StudyRun(spark, folder, narrow=True)
@@ -581,12 +621,14 @@ def correlation_table_rounded(spark, folder):
     return wide.join(lab, "var_a").orderBy("pos").select("label", *order)
 
 
+@job
 def roa_histogram(spark, folder):
     """Return on assets in sixty equal-width bins, empty bins kept."""
     run = StudyRun(spark, folder, narrow=True)
     return D.histogram(run.sample, run.cfg.outcome, run.cfg.histogram_bins)
 
 
+@job
 def roa_mean_median(spark, folder):
     """Non-null count, mean and exact median of return on assets."""
     run = StudyRun(spark, folder, narrow=True)
@@ -594,12 +636,14 @@ def roa_mean_median(spark, folder):
         "rows", F.col("mean").alias("mean_roa"), F.col("median").alias("median_roa"))
 
 
+@job
 def leverage_binned_means(spark, folder):
     """Mean leverage and return on assets in fifteen equal-width leverage bins."""
     run = StudyRun(spark, folder, narrow=True)
     return D.binned_means(run.sample, run.cfg.main, run.cfg.outcome, run.cfg.leverage_bins)
 
 
+@job
 def size_leverage_binned_medians(spark, folder):
     """Median size and return on assets per leverage half and size bin."""
     run = StudyRun(spark, folder, narrow=True)
@@ -607,6 +651,7 @@ def size_leverage_binned_medians(spark, folder):
     return D.grouped_binned_medians(run.sample, cfg.main, cfg.moderator, cfg.outcome, cfg.size_bins)
 
 
+@job
 def leverage_bins(spark, folder):
     """Each sample row's equal-width leverage bin (0 to 14)."""
     run = StudyRun(spark, folder, narrow=True)
@@ -615,6 +660,7 @@ def leverage_bins(spark, folder):
     return binned.select(cfg.entity, cfg.period, cfg.main, "bin")
 
 
+@job
 def leverage_halves(spark, folder):
     """Each sample row's leverage half at the median, ties going low."""
     run = StudyRun(spark, folder, narrow=True)
@@ -622,6 +668,7 @@ def leverage_halves(spark, folder):
     return V.bin_quantile(run.sample, cfg.main, name="grp").select(cfg.entity, cfg.period, cfg.main, "grp")
 
 
+@job
 def labelled_variables(spark, folder):
     """The five variables of each sample row in display order (a written file heads them
     with their labels)."""
@@ -629,12 +676,14 @@ def labelled_variables(spark, folder):
     return run.sample.select(run.cfg.entity, run.cfg.period, *run.describe_order())
 
 
+@job
 def high_leverage_share(spark, folder):
     """Regression-sample firm-years with leverage strictly above the median, and their share."""
     run = StudyRun(spark, folder, narrow=True)
     return D.share_above_median(run.ctx.sample, run.cfg.main)
 
 
+@job
 def descriptives_stage(spark, folder):
     """The descriptive stage: write the sample and its summary table, produce the chart
     tables and the attrition and range reports; returns the summary table."""
@@ -663,6 +712,7 @@ def descriptives_stage(spark, folder):
 
 # ------------------------------------------------------------------------------- regressions
 
+@job
 def regression_sample_overview(spark, folder):
     """Observations and firms of the complete-case regression sample."""
     run = StudyRun(spark, folder, narrow=True)
@@ -670,16 +720,19 @@ def regression_sample_overview(spark, folder):
                               F.countDistinct(run.cfg.entity).cast("long").alias("firms"))
 
 
+@job
 def pooled_ols_hc3(spark, folder):
     """Model 1: pooled least squares with HC3 robust errors."""
     return StudyRun(spark, folder, narrow=True).fit(1).to_frame(spark)
 
 
+@job
 def twfe_clustered(spark, folder):
     """Model 2: two-way fixed effects with firm-clustered errors."""
     return StudyRun(spark, folder, narrow=True).fit(2).to_frame(spark)
 
 
+@job
 def twfe_clustered_small_sample(spark, folder):
     """Model 2 with the other common cluster factor, N/(N-1) (n-1)/(n-k-T), in place of n/df;
     estimates are those of model 2, standard errors and p-values change."""
@@ -690,6 +743,7 @@ def twfe_clustered_small_sample(spark, folder):
                             cfg.period, within=within, scale="stata").to_frame(spark)
 
 
+@job
 def moderation_model(spark, folder):
     """Model 3: model 2 plus the leverage-size interaction."""
     return StudyRun(spark, folder, narrow=True).fit(3).to_frame(spark)
@@ -702,12 +756,14 @@ def _re_frame(spark, fit: R.Fit, with_t: bool = True) -> DataFrame:
     return df if with_t else df.drop("t_stat")
 
 
+@job
 def random_effects(spark, folder):
     """The firm random-effects model without intercept or year effects."""
     run = StudyRun(spark, folder, narrow=True)
     return _re_frame(spark, run.fit(4))
 
 
+@job
 def random_effects_errors(spark, folder):
     """Classical standard errors and t-based p-values of the random-effects model."""
     fit = StudyRun(spark, folder, narrow=True).fit(4)
@@ -718,6 +774,7 @@ def random_effects_errors(spark, folder):
         "term", "position", "estimate", "std_error", "t_stat", "df_resid", "p_value")
 
 
+@job
 def random_effects_intercept(spark, folder):
     """The firm random-effects model with a constant term."""
     run = StudyRun(spark, folder, narrow=True)
@@ -727,6 +784,7 @@ def random_effects_intercept(spark, folder):
     return _re_frame(spark, fit, with_t=False)
 
 
+@job
 def within_transform(spark, folder):
     """Outcome and regressors with firm and year effects removed, exactly."""
     run = StudyRun(spark, folder, narrow=True)
@@ -734,6 +792,7 @@ def within_transform(spark, folder):
     return run.ctx.within(cfg.regression_vars).frame.select(cfg.entity, cfg.period, *cfg.regression_vars)
 
 
+@job
 def twfe_alternating_projections(spark, folder):
     """Model 2 slopes by alternating firm and year demeaning to convergence."""
     run = StudyRun(spark, folder, narrow=True)
@@ -745,6 +804,7 @@ def twfe_alternating_projections(spark, folder):
                                  "term string, estimate double, iterations int")
 
 
+@job
 def coefficient_table(spark, folder):
     """Estimates, errors, p-values and stars of models 1 to 3 in one long table."""
     run = StudyRun(spark, folder, narrow=True)
@@ -752,6 +812,7 @@ def coefficient_table(spark, folder):
         "model", "term", "estimate", "std_error", "p_value", "stars")
 
 
+@job
 def fit_statistics(spark, folder):
     """Observations, residual degrees of freedom and R-squared of models 1 to 3."""
     run = StudyRun(spark, folder, narrow=True)
@@ -767,6 +828,7 @@ def _regression_table(run: StudyRun) -> DataFrame:
     return I.regression_table(coefs, stats, terms, ids, S.table_effects(run.specs, ids))
 
 
+@job
 def regression_table(spark, folder):
     """Models 1 to 3 side by side as the study publishes them."""
     return _regression_table(StudyRun(spark, folder, narrow=True))
@@ -786,6 +848,7 @@ def _write_regression_csv(run: StudyRun, table: DataFrame, path: str) -> str:
     return write_table_csv(table.select(*cols), path, headers=_table_headers(run), order_by="row_order")
 
 
+@job
 def regression_csv_roundtrip(spark, folder):
     """Write the regression table as one CSV file with display headers and read it back,
     every empty cell reading as ''."""
@@ -798,18 +861,21 @@ def regression_csv_roundtrip(spark, folder):
     return read_table_csv(spark, path, schema)
 
 
+@job
 def fe_re_gap(spark, folder):
     """Leverage coefficient of two-way fixed effects versus random effects."""
     run = StudyRun(spark, folder, narrow=True)
     return I.fe_re_gap(spark, run.fit(2), run.fit(4), run.cfg.main, run.cfg.fe_re_threshold)
 
 
+@job
 def ols_fe_gap(spark, folder):
     """Leverage coefficient of pooled OLS versus two-way fixed effects, in percent."""
     run = StudyRun(spark, folder, narrow=True)
     return I.ols_fe_gap(spark, run.fit(1), run.fit(2), run.cfg.main, run.cfg.ols_fe_threshold)
 
 
+@job
 def hypothesis_verdicts(spark, folder):
     """Verdict of each hypothesis from its model's coefficient sign and p-value."""
     run = StudyRun(spark, folder, narrow=True)
@@ -820,6 +886,7 @@ def hypothesis_verdicts(spark, folder):
     return I.hypothesis_verdicts(hyps, coefs)
 
 
+@job
 def leverage_study(spark, folder):
     """The regression stage on the analysis sample: all models on one shared sample, the
     comparisons and verdicts (written beside the table), and the regression table as CSV."""
@@ -836,17 +903,11 @@ def _run_leverage_study(run: StudyRun, out: str) -> DataFrame:
     writes = [lambda: _write_regression_csv(run, table, f"{out}/regression_csv")]
     writes += [lambda n=name, f=frame: f.coalesce(1).write.mode("overwrite").parquet(f"{out}/{n}")
                for name, frame in reports.items() if frame is not None]
-    _run_concurrently(writes)
+    concurrently(writes)
     return table
 
 
-def _run_concurrently(tasks, parallel: int = 4) -> None:
-    """Run independent small Spark jobs (report writes) at the same time."""
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        for future in [pool.submit(t) for t in tasks]:
-            future.result()
-
-
+@job
 def full_study(spark, folder):
     """End to end: snapshots from the pulls, the newest snapshot loaded from its files, the
     clean panel and its manifest, the analysis sample and its summary table, and the regression

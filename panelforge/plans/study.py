@@ -12,9 +12,8 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from ..operators import cleaning as C
 from ..operators import features as V
 from ..operators import inference as I
 from ..operators import regression as R
-from ..session import materialize
+from ..session import concurrently, materialize
 from ..sources.pulls import newest_pull_records
 from ..sources.tables import read_table
 
@@ -248,8 +247,7 @@ def fit_models(ctx: StudyContext, specs: dict, ids=None, parallel: int = 4) -> d
     cfg = ctx.cfg
     if any(specs[m].entity_effects == "fixed" for m in ids):
         ctx.within([cfg.outcome, cfg.main, cfg.interaction, *cfg.controls])
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(ids)))) as pool:
-        fitted = list(pool.map(lambda m: fit_model(ctx, specs[m]), ids))
+    fitted = concurrently([partial(fit_model, ctx, specs[m]) for m in ids], parallel)
     return dict(zip(ids, fitted))
 
 

@@ -9,9 +9,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
+from functools import wraps
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
+# Folders that `materialize` has written for the job that is running.
+_stage_tables: ContextVar[list[str] | None] = ContextVar("stage_tables", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; set a temporary one only for a local session."""
@@ -43,5 +53,39 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     filters down to the files."""
     spark = df.sparkSession
     path = run_folder(spark, name)
+    made = _stage_tables.get()
+    if made is not None:
+        made.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def job(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorator for functions of a session (and more) that return a DataFrame: of the stage tables
+    that a call stores with ``materialize``, those that its result doesn't read are removed."""
+    @wraps(function)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        made, used = [], ""
+        outer, token = _stage_tables.get(), _stage_tables.set(made)
+        try:
+            result = function(spark, *args, **kwargs)
+            used = "\n".join(result.inputFiles()) if made else ""
+        finally:
+            _stage_tables.reset(token)
+            for path in made:
+                if f"/{path.rpartition('/')[2]}/" not in used:
+                    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+                    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(
+                        folder, True)
+                elif outer is not None:
+                    outer.append(path)
+        return result
+
+    return run
+
+
+def concurrently(tasks: Iterable[Callable[[], T]], parallel: int = 4) -> list[T]:
+    """Results of independent small Spark jobs, up to ``parallel`` of them at the same time."""
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return [future.result() for future in
+                [pool.submit(copy_context().run, task) for task in tasks]]

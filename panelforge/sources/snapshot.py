@@ -16,13 +16,14 @@ unreadable files, and unions the years by column name.
 from __future__ import annotations
 
 import re
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, StudyConfig
 from ..functions.expressions import normalized_name
+from ..session import concurrently
 from .pulls import (filters_text, ok_periods, parse_dates, partition_by_period, standard_records,
                     union_by_name)
 
@@ -131,8 +132,7 @@ def write_snapshots(source: DataFrame, root: str, source_columns: DataFrame | No
             years=list(row["years_loaded"]), manifest=spark.createDataFrame([row], schema))
 
     rows = sorted(manifests, key=lambda r: r[cfg.snapshot_col])
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(rows)))) as pool:
-        return list(pool.map(one, rows))
+    return concurrently([partial(one, row) for row in rows], parallel)
 
 
 def written_file_counts(spark: SparkSession, folder: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
