@@ -7,31 +7,36 @@ from pyspark.sql import functions as F
 
 from panelforge.llm import exact, mixing, packing, quality, simhash
 from panelforge.llm.queries import QUALITY_LIMIT, tokenizer_file
-from panelforge.session import materialize
+from panelforge.session import job, materialize
 from panelforge.sources.tables import read_table
 
 
+@job
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     return docs.filter(quality.score(F.col("text"), quality.fit(docs, labels)) >= QUALITY_LIMIT)
 
 
+@job
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text."""
     return exact.drop_exact_copies(docs)
 
 
+@job
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
     return simhash.drop_near_copies(docs)
 
 
+@job
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
     return mixing.mix(docs)
 
 
+@job
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of token sequences, with their token ids."""
     return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"))
@@ -46,6 +51,7 @@ STAGES = [
 ]
 
 
+@job
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents; each stage's result is stored before the next reads it."""
     docs = read_table(spark, sf_dir, "documents")

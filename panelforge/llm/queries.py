@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import job
 from ..sources.tables import read_table
 from . import (exact, language, mixing, packing, personal_data, quality, sharding, simhash,
                token_counts as token_count, vector_forest)
@@ -20,38 +21,45 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@job
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document by SimHash."""
     return simhash.fingerprint_groups(read_table(spark, folder, "documents"))
 
 
+@job
 def shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shard of every document."""
     return sharding.assign_shards(read_table(spark, folder, "documents"), SHARDS)
 
 
+@job
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Exact duplicates among the documents, and which of them stay."""
     return exact.exact_copies(read_table(spark, folder, "documents"))
 
 
+@job
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Token sequences of 2048 that hold all documents, one row per piece."""
     return packing.pack(read_table(spark, folder, "documents"),
                         tokenizer_file("byte_bpe_50k.json"), keep_ids=False).drop("ids")
 
 
+@job
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix weighted by source takes of every document."""
     return mixing.mix_sizes(read_table(spark, folder, "documents"))
 
 
+@job
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of every document by a unigram vocabulary."""
     return token_count.count_tokens(read_table(spark, folder, "documents"),
                                     tokenizer_file("piece_bpe_32k.model"))
 
 
+@job
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learnt from four fifths of the labelled ones."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
@@ -62,6 +70,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_LIMIT).cast("int"))
 
 
+@job
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts by kind, a checksum of the basic kinds' spans, and
     all spans as ``kind:start:end``."""
@@ -81,11 +90,13 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         written(F.col("spans")).alias("spans"))
 
 
+@job
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every embedding."""
     return vector_forest.near_vectors(read_table(spark, folder, "embeddings"))
 
 
+@job
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every web page."""
     return language.identify(read_table(spark, folder, "pages"),
