@@ -302,6 +302,8 @@ def _write_clean(run: StudyRun, out: str) -> DataFrame:
     report and its manifest."""
     cfg = run.cfg
     panel_path = f"{out}/panel"
+    distinct = materialize(run.clean.deduplicated, "deduplicated")
+    run.adopt("clean", S.clean_steps(run.loaded, cfg, distinct))
 
     def panel():
         write_panel(C.sorted_for_write(run.clean.panel, cfg.entity, cfg.period), panel_path)

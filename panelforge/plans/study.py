@@ -55,9 +55,12 @@ class CleanSteps:
     panel: DataFrame
 
 
-def clean_steps(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> CleanSteps:
+def clean_steps(raw: DataFrame, cfg: StudyConfig = DEFAULT,
+                stored: DataFrame | None = None) -> CleanSteps:
+    """The cleaning steps of loaded rows; ``stored`` is their de-duplicated form if a table already
+    holds it."""
     df = C.normalize_columns(raw)
-    dedup = C.drop_exact_duplicates(df)
+    dedup = C.drop_exact_duplicates(df) if stored is None else stored
     cur = C.filter_currency(dedup, cfg.currency_col, cfg.currency) if cfg.currency_col in dedup.columns else dedup
     keyed = C.drop_incomplete(cur, [cfg.entity, cfg.period])
     typed = keyed.drop(cfg.snapshot_col) if cfg.snapshot_col in keyed.columns else keyed
