@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .rows import first_row, numbered, repeatable, without
+from .rows import first_row, numbered, place, stored_table, without
 
 SHORTEST, LONGEST, USUAL_BITS = 512, 16384, 11
 WINDOW = 32
@@ -134,7 +134,7 @@ def exact_copies(docs: DataFrame, id_bytes: int = 16) -> DataFrame:
 def drop_exact_copies(docs: DataFrame, id_bytes: int = 16) -> DataFrame:
     """``docs`` without the rows that ``exact_copies`` doesn't keep. All columns stay as they are,
     whatever their names."""
-    docs = repeatable(docs)
+    docs = stored_table(docs)
     cut = recipe(F.col("text"), verified_id_bytes(docs, id_bytes))
-    rows = numbered(docs, "recipes", parts=cut["parts"])
+    rows = numbered(docs, "recipes", row_no=place(docs), parts=cut["parts"])
     return without(docs, _copies(rows).filter("row_no != first.row_no"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .rows import numbered, repeatable, whole
+from .rows import numbered, place, stored_table, whole
 
 WORD = r"[^\x20\x09-\x0D]+"
 UNITS = 1_000_000  # rates are summed as whole millionths, so that reruns agree
@@ -119,8 +119,8 @@ def _copies(rows: DataFrame, weights: tuple[float, ...], total_share: float,
             .withColumn("copies", F.floor(end / UNITS) - F.floor((end - F.col("rate")) / UNITS)))
 
 
-def _sized(docs: DataFrame) -> DataFrame:
-    return numbered(docs, "sizes", source=F.col("source"), tie=F.xxhash64("doc_id", "text"),
+def _sized(docs: DataFrame, **row_no: Column) -> DataFrame:
+    return numbered(docs, "sizes", **row_no, source=F.col("source"), tie=F.xxhash64("doc_id", "text"),
                     size=F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
 
 
@@ -139,8 +139,8 @@ def mix_sizes(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), total_sha
 def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), total_share: float = 1.5,
         most: int = 2) -> DataFrame:
     """``docs`` with every row as often as the mix takes it. All columns stay as they are."""
-    docs = repeatable(docs)
-    taken = _copies(_sized(docs), weights, total_share, most).filter("copies > 0")
+    docs = stored_table(docs)
+    taken = _copies(_sized(docs, row_no=place(docs)), weights, total_share, most).filter("copies > 0")
     return (whole(docs).join(taken.select("row_no", "copies"), "row_no")
             .select(F.explode(F.array_repeat("doc", F.col("copies").cast("int"))).alias("doc"))
             .select("doc.*"))

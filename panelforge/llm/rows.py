@@ -8,26 +8,36 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 
-ROW = F.monotonically_increasing_id
 
+def stored_table(docs: DataFrame) -> DataFrame:
+    """``docs`` as rows of Parquet files, each of which has a place of its own: as it is if it reads
+    such files and at most filters them, and otherwise stored first."""
+    plan = docs._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    plain = plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+    return docs if plain else materialize(docs, "input")
 
-def repeatable(docs: DataFrame) -> DataFrame:
-    """``docs`` such that every reading gives the same rows in the same order, and so the same
-    numbers. A table does; a plan that shuffles may not, so its result is stored first."""
-    plan = docs._jdf.queryExecution().executedPlan().toString()
-    return materialize(docs, "input") if "Exchange" in plan else docs
+
+def place(docs: DataFrame) -> Column:
+    """File (a hash of its path) and position there of every row of a stored table. It stays the
+    same in every reading, however many executors there are to share out the files."""
+    kept = docs.metadataColumn("_metadata")
+    return F.struct(F.xxhash64(kept["file_path"]).alias("file"), kept["row_index"].alias("at"))
 
 
 def numbered(docs: DataFrame, name: str, **more: Column) -> DataFrame:
-    """A stored table with ``row_no`` (unique), ``doc_id``, and the columns ``more``."""
+    """A stored table with ``doc_id``, the columns ``more``, and ``row_no``, which is unique. To find
+    the rows in ``docs`` again, give their ``place`` as ``row_no``."""
+    columns = {"row_no": F.monotonically_increasing_id()} | more
     return materialize(docs.select(
-        "doc_id", *(column.alias(key) for key, column in more.items()), ROW().alias("row_no")), name)
+        "doc_id", *(column.alias(key) for key, column in columns.items())), name)
 
 
 def whole(docs: DataFrame) -> DataFrame:
-    """Repeatable ``docs`` with the same ``row_no``, and all columns in the struct ``doc``, which
+    """A stored table's rows by ``place`` (``row_no``), with all columns in the struct ``doc``, which
     keeps their names apart from an operator's."""
-    return docs.select(F.struct("*").alias("doc"), ROW().alias("row_no"))
+    return docs.select(F.struct("*").alias("doc"), place(docs).alias("row_no"))
 
 
 def first_row() -> Column:
@@ -37,5 +47,5 @@ def first_row() -> Column:
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Repeatable ``docs`` but for the rows whose ``row_no`` is in ``dropped``."""
+    """The stored table ``docs`` but for the rows whose place is a ``row_no`` of ``dropped``."""
     return whole(docs).join(dropped.select("row_no"), "row_no", "left_anti").select("doc.*")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from .graph import connected_components, local_components
-from .rows import first_row, numbered, repeatable, without
+from .rows import first_row, numbered, place, stored_table, without
 
 NODE_ROWS = 2048
 FAN_OUT = 16
@@ -198,7 +198,7 @@ def fingerprint_groups(docs: DataFrame, words: int = 3, distance: int = 2) -> Da
 def drop_near_copies(docs: DataFrame, words: int = 3, distance: int = 2) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the smallest ``doc_id``,
     and of equal ids one row. All columns are kept as they are, whatever their names."""
-    docs = repeatable(docs)
-    rows = numbered(docs, "simhash", bits=simhash(F.col("text"), words))
+    docs = stored_table(docs)
+    rows = numbered(docs, "simhash", row_no=place(docs), bits=simhash(F.col("text"), words))
     return without(docs, rows.join(near_groups(rows, distance), "bits")
                    .filter("row_no != first.row_no"))
