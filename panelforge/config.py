@@ -27,6 +27,9 @@ COMPLETENESS_COLUMNS = (
 # Columns of the clean-panel preview, in display order.
 PREVIEW_COLUMNS = ("gvkey", "conm", "fyear", "loc", "curcd", "at", "sale", "ib", "xrd", "dltt", "emp")
 
+# Accounts items whose later restatements are reported, in display order.
+RESTATED_ITEMS = ("at", "sale", "seq", "emp", "ib", "dltt", "capx", "che")
+
 
 @dataclass(frozen=True)
 class StudyConfig:

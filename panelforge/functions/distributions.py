@@ -1,4 +1,4 @@
-"""Two-sided p-values from the normal and Student t distributions.
+"""P-values from the normal, Student t and chi-square distributions.
 
 They are evaluated on the driver for the handful of coefficients a model has, so plain Python
 with ``math`` suffices. The t tail uses the regularized incomplete beta function,
@@ -66,3 +66,16 @@ def student_t_two_sided(t: float, df: float) -> float:
         return 0.0
     x = df / (df + t * t)
     return regularized_incomplete_beta(df / 2.0, 0.5, x)
+
+
+def chi_square_above(x: float, df: int) -> float:
+    """Probability that a chi-square variable with ``df`` degrees of freedom exceeds ``x``, built
+    up from the one for 1 or 2 degrees in steps of 2."""
+    half, a = x / 2.0, 0.5 if df % 2 else 1.0
+    if half <= 0:
+        return 1.0
+    found = math.erfc(math.sqrt(half)) if df % 2 else math.exp(-half)
+    while a < df / 2.0:
+        found += math.exp(a * math.log(half) - half - math.lgamma(a + 1.0))
+        a += 1.0
+    return min(found, 1.0)

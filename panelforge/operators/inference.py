@@ -6,9 +6,11 @@ shaped with Spark expressions (``format_number`` gives correctly rounded decimal
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.distributions import chi_square_above
 from ..functions.expressions import fixed_decimals, significance_stars
 from .regression import Fit
 
@@ -89,6 +91,22 @@ def fe_re_gap(spark: SparkSession, fe: Fit, re: Fit, term: str, threshold: float
                      F.lit("fixed effects").alias("preferred"))
 
 
+def hausman_test(spark: SparkSession, re: Fit) -> DataFrame:
+    """Whether the slopes of firm fixed and random effects differ jointly, from a random-effects fit
+    without a constant.
+
+    With the difference ``d`` of the slopes and the regressors' cross-products ``W`` within firms
+    and ``R`` of the random-effects fit, ``d' [s2e (W^-1 - R^-1)]^-1 d`` is a chi-square variable if
+    they don't. ``W^-1 - R^-1 = W^-1 (R - W) R^-1`` spares the difference of two inverses."""
+    within, products = re.extra["within_products"], re.extra["products"]
+    unit = np.sqrt(np.diag(products))
+    d = (re.extra["within_slopes"] - re.estimate) * unit
+    w, r = within / np.outer(unit, unit), products / np.outer(unit, unit)
+    statistic = max(0.0, float(d @ r @ np.linalg.solve(r - w, w @ d)) / re.extra["sigma2_e"])
+    return spark.createDataFrame([(statistic, len(d), chi_square_above(statistic, len(d)))],
+                                 "statistic double, df int, p_value double")
+
+
 def ols_fe_gap(spark: SparkSession, ols: Fit, fe: Fit, term: str, threshold: float = 20.0) -> DataFrame:
     """Percent difference of the pooled and fixed-effects coefficients with both R-squared
     values; above ``threshold`` percent flags omitted-variable bias in the pooled model."""

@@ -347,7 +347,109 @@ def random_effects(df: DataFrame, y: str, xs: list[str], entity: str,
     positions = ([0] if intercept else []) + list(range(1, len(xs) + 1))
     return Fit(terms=terms, positions=positions, estimate=beta, std_error=se, t_stat=t,
                p_value=_p_values(t, dof), nobs=n, df_resid=dof, r2=None,
-               extra={"sigma2_e": s2e, "sigma2_u": s2u, "entities": big_n})
+               extra={"sigma2_e": s2e, "sigma2_u": s2u, "entities": big_n, "within_slopes": bw,
+                      "within_products": wxx, "products": xx})
+
+
+# ------------------------------------------------------------------- fixed effects by group
+
+def _group_effects(totals: dict, periods: list, size: int) -> dict:
+    """One group's period effects, as lists by period, from its entities' summed counts."""
+    n_t = np.array([totals[f"n{a}"] for a in range(len(periods))])
+    b = np.array([[totals[f"b{a}_{j}"] for j in range(size)] for a in range(len(periods))])
+    a = np.diag(n_t) - _sym_from(totals, len(periods), "q")
+    effects = np.linalg.pinv(a, rcond=1e-12, hermitian=True) @ b
+    return dict(zip(periods, effects.tolist()))
+
+
+def twfe_by_group(df: DataFrame, y: str, xs: list[str], group: str, entity: str,
+                  period: str) -> DataFrame:
+    """``twfe_clustered`` for the rows of every non-null ``group`` alone, all groups at once.
+
+    Returns ``group``, ``rows``, ``entities``, ``term``, ``estimate``, ``std_error`` and ``p_value``,
+    one row per group and regressor. The last three are null where a group has fewer than two
+    entities, no residual degrees of freedom, or regressors that the effects absorb or that are
+    collinear without them.
+
+    Rows are reduced by entity, so the size of a group doesn't matter. Each group's k x k and
+    T x T sums are solved on the driver, which suits groups like countries or industries."""
+    cols, k, spark = [y, *xs], len(xs), df.sparkSession
+    df = df.where(F.col(group).isNotNull()).select(
+        F.col(group).alias("_group"), F.col(entity).alias("_entity"), F.col(period).alias("_period"),
+        *[F.col(c).cast("double").alias(f"z{j}") for j, c in enumerate(cols)])
+    z = [F.col(f"z{j}") for j in range(k + 1)]
+    cells = df.groupBy("_group", "_entity", "_period").agg(
+        F.count("*").alias("c"), *[F.sum(v).alias(f"s{j}") for j, v in enumerate(z)])
+    ent = materialize(cells.groupBy("_group", "_entity").agg(
+        F.sum("c").alias("T"), *[(F.sum(f"s{j}") / F.sum("c")).alias(f"m{j}") for j in range(k + 1)],
+        F.map_from_entries(F.collect_list(F.struct("_period", F.struct(
+            "c", *[f"s{j}" for j in range(k + 1)])))).alias("cells")), "group_entities")
+    periods = sorted(r[0] for r in ent.select(F.explode(F.map_keys("cells"))).distinct().collect())
+
+    def cell(p, name: str) -> Column:
+        return F.coalesce(F.col("cells")[F.lit(p)][name], F.lit(0)).cast("double")
+
+    counts = ent.select("_group", "T", *[cell(p, "c").alias(f"c{a}") for a, p in enumerate(periods)], *[
+        (cell(p, f"s{j}") - cell(p, "c") * F.col(f"m{j}")).alias(f"d{a}_{j}")
+        for a, p in enumerate(periods) for j in range(k + 1)])
+    totals = {r["_group"]: r.asDict() for r in counts.groupBy("_group").agg(
+        F.count("*").alias("N"), F.sum("T").alias("n"),
+        *[F.sum(f"c{a}").alias(f"n{a}") for a in range(len(periods))],
+        *[F.sum(F.col(f"c{a}") * F.col(f"c{b}") / F.col("T")).alias(f"q{a}_{b}")
+          for a, b in _sym_index(len(periods))],
+        *[F.sum(f"d{a}_{j}").alias(f"b{a}_{j}")
+          for a in range(len(periods)) for j in range(k + 1)]).collect()}
+    types = {f.name: f.dataType.simpleString() for f in df.schema}
+    effects = spark.createDataFrame(
+        [(g, _group_effects(t, periods, k + 1)) for g, t in totals.items()],
+        f"_group {types['_group']}, effects map<{types['_period']}, array<double>>")
+
+    def mean_effect(j: int) -> Column:
+        """Mean of the period effects over the entity's rows."""
+        return F.aggregate(F.map_entries("cells"), F.lit(0.0), lambda total, x: total
+                           + x["value"]["c"] * F.col("effects")[x["key"]][j]) / F.col("T")
+
+    offsets = ent.join(effects, "_group").select("_group", "_entity", "effects", *[
+        (F.col(f"m{j}") - mean_effect(j)).alias(f"o{j}") for j in range(k + 1)])
+    within = df.join(offsets, ["_group", "_entity"]).select("_group", "_entity", *[
+        (v - F.col(f"o{j}") - F.col("effects")[F.col("_period")][j]).alias(f"z{j}")
+        for j, v in enumerate(z)])
+    products = materialize(within.groupBy("_group", "_entity").agg(*_products(z, "p")), "group_products")
+    names = [f"p{a}_{b}" for a, b in _sym_index(k + 1)]
+    sums = {r["_group"]: r.asDict() for r in
+            products.groupBy("_group").agg(*[F.sum(n).alias(n) for n in names]).collect()}
+    spread = {r["_group"]: r[1:] for r in
+              df.groupBy("_group").agg(*[F.var_pop(v) for v in z[1:]]).collect()}
+    solved = {}
+    for g, t in totals.items():
+        mat = _sym_from(sums[g], k + 1, "p")
+        t["df"] = t["n"] - k - (t["N"] + sum(t[f"n{a}"] > 0 for a in range(len(periods))) - 1)
+        varies = all(mat[j + 1, j + 1] > 1e-10 * v * t["n"] for j, v in enumerate(spread[g]))
+        if t["N"] >= 2 and t["df"] >= 1 and varies:
+            try:
+                inverse = _scaled_inverse(mat[1:, 1:])
+            except ValueError:
+                continue
+            solved[g] = inverse, inverse @ mat[1:, 0]
+    slopes = spark.createDataFrame([(g, beta.tolist()) for g, (_, beta) in solved.items()],
+                                   f"_group {types['_group']}, beta array<double>")
+    scores = products.join(slopes, "_group").select("_group", *[
+        (F.col(f"p0_{j}") - sum((F.col("beta")[i - 1] * F.col(f"p{min(i, j)}_{max(i, j)}")
+                                 for i in range(1, k + 1)), F.lit(0.0))).alias(f"s{j}")
+        for j in range(1, k + 1)])
+    meats = {r["_group"]: _sym_from(r.asDict(), k, "S") for r in scores.groupBy("_group").agg(
+        *_products([F.col(f"s{j}") for j in range(1, k + 1)], "S")).collect()}
+    found = []
+    for g, t in totals.items():
+        fitted = [(None, None, None)] * k
+        if g in solved:
+            inverse, beta = solved[g]
+            error = np.sqrt(np.diag(t["n"] / t["df"] * inverse @ meats[g] @ inverse))
+            with np.errstate(divide="ignore", invalid="ignore"):
+                fitted = [*zip(map(_f, beta), map(_f, error), map(_f, _p_values(beta / error, t["df"])))]
+        found += [(g, int(t["n"]), int(t["N"]), x, *values) for x, values in zip(xs, fitted)]
+    return spark.createDataFrame(found, f"`{group}` {types['_group']}, rows long, entities long, "
+                                 "term string, estimate double, std_error double, p_value double")
 
 
 # -------------------------------------------------------------------- alternating projections

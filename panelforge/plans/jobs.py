@@ -9,12 +9,13 @@ under the session's checkpoint folder (see ``panelforge.session``).
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..config import COMPLETENESS_COLUMNS, DEFAULT, PREVIEW_COLUMNS, StudyConfig
+from ..config import COMPLETENESS_COLUMNS, DEFAULT, PREVIEW_COLUMNS, RESTATED_ITEMS, StudyConfig
 from ..functions.expressions import normalized_name, parse_numeric_text, round_half_even
 from ..operators import cleaning as C
 from ..operators import descriptives as D
@@ -23,6 +24,7 @@ from ..operators import inference as I
 from ..operators import profiling as P
 from ..operators import regression as R
 from ..operators.quantiles import approx_quantiles, exact_quantiles
+from ..operators.restatements import pull_restatements as restatements
 from ..session import concurrently, job, materialize, run_folder
 from ..sources import pulls as X
 from ..sources import snapshot as SN
@@ -205,6 +207,14 @@ def union_pulls_by_name(spark, folder):
     return SN.read_all_snapshots(spark, root).select(*cols)
 
 
+@job
+def pull_restatements(spark, folder):
+    """Firm-years that each pull added, dropped or restated against the pull before it."""
+    run = StudyRun(spark, folder)
+    return restatements(X.standard_records(run.t["fundamentals"], run.cfg),
+                        run.t["pull_log"].where("status = 'ok'"), RESTATED_ITEMS)
+
+
 @job
 def normalize_column_names(spark, folder):
     """Every distinct source column name, its normalised form, and whether another name of the
@@ -786,6 +796,39 @@ def random_effects_intercept(spark, folder):
     return _re_frame(spark, fit, with_t=False)
 
 
+@job
+def hausman_test(spark, folder):
+    """Joint test of whether firm fixed-effects and random-effects slopes differ."""
+    run = StudyRun(spark, folder, narrow=True)
+    spec = run.specs[4]
+    return I.hausman_test(spark, R.random_effects(run.ctx.sample, spec.outcome, spec.regressors,
+                                                  run.cfg.entity))
+
+
+@job
+def country_leverage_effects(spark, folder):
+    """The leverage effect of model 2 fitted to each headquarters country alone."""
+    run = StudyRun(spark, folder, narrow=True)
+    cfg, spec = run.cfg, run.specs[2]
+    sample = materialize(S.regression_sample(run.steps.sample, cfg).select(
+        cfg.country_col, cfg.entity, cfg.period, spec.outcome, *spec.regressors), "regression_sample")
+    return R.twfe_by_group(sample, spec.outcome, spec.regressors, cfg.country_col, cfg.entity,
+                           cfg.period).where(F.col("term") == cfg.main).select(
+        cfg.country_col, "rows", F.col("entities").alias("firms"), "estimate", "std_error", "p_value")
+
+
+@job
+def all_currency_study(spark, folder):
+    """Two-way fixed effects of leverage on return on assets for small firms of every reporting
+    currency; the sample is written with its ratios."""
+    run = StudyRun(spark, folder, replace(DEFAULT, currency_col=""))
+    cfg = run.cfg
+    path = f"{run_folder(spark, 'all_currency')}/sample"
+    write_panel(S.all_currency_sample(run.clean.panel, cfg), path)
+    return R.twfe_clustered(read_panel(spark, path), cfg.outcome, [*cfg.zero_filled], cfg.entity,
+                            cfg.period).to_frame(spark)
+
+
 @job
 def within_transform(spark, folder):
     """Outcome and regressors with firm and year effects removed, exactly."""

@@ -406,3 +406,36 @@ med AS (SELECT quantile_cont(leverage, 0.5) AS m FROM regression)
 SELECT count(*) AS rows, count(*) FILTER (WHERE leverage > med.m) AS above,
        100.0 * count(*) FILTER (WHERE leverage > med.m) / count(*) AS pct
 FROM regression, med GROUP BY med.m"""
+
+_RESTATED = ("at", "sale", "seq", "emp", "ib", "dltt", "capx", "che")
+_VALUE_SETS = ", ".join(
+    f'list_sort(list_distinct(list("{c}") FILTER (NOT isnan("{c}")))) AS "{c}"' for c in _RESTATED)
+_ITEMS = ", ".join(f"""CASE WHEN len(n."{c}") > 0 AND len(o."{c}") > 0 AND n."{c}" <> o."{c}"
+                       THEN '{c}' END""" for c in _RESTATED)
+PULL_RESTATEMENTS_SQL = f"""WITH {STANDARD_CTE},
+written AS (SELECT DISTINCT pull_id, fyear FROM pull_log WHERE status = 'ok'),
+pairs AS (
+  SELECT l.pull_id, l.fyear, max(e.pull_id) AS earlier_pull_id
+  FROM written l JOIN written e ON e.fyear = l.fyear AND e.pull_id < l.pull_id GROUP BY ALL
+),
+held AS (
+  SELECT pull_id, gvkey, CAST(fyear AS INTEGER) AS fyear, {_VALUE_SETS}
+  FROM standard WHERE gvkey IS NOT NULL GROUP BY ALL
+),
+new AS (SELECT p.earlier_pull_id, h.* FROM held h JOIN pairs p USING (pull_id, fyear)),
+old AS (
+  SELECT p.pull_id AS later, h.* FROM held h
+  JOIN pairs p ON p.earlier_pull_id = h.pull_id AND p.fyear = h.fyear
+),
+compared AS (
+  SELECT coalesce(n.pull_id, o.later) AS pull_id,
+         coalesce(n.earlier_pull_id, o.pull_id) AS earlier_pull_id,
+         coalesce(n.gvkey, o.gvkey) AS gvkey, coalesce(n.fyear, o.fyear) AS fyear,
+         n.gvkey IS NULL AS dropped, o.gvkey IS NULL AS added,
+         list_filter([{_ITEMS}], lambda x: x IS NOT NULL) AS restated_items
+  FROM new n FULL JOIN old o ON n.pull_id = o.later AND n.gvkey = o.gvkey AND n.fyear = o.fyear
+)
+SELECT pull_id, earlier_pull_id, gvkey, fyear,
+       CASE WHEN added THEN 'added' WHEN dropped THEN 'dropped' ELSE 'restated' END AS change,
+       restated_items
+FROM compared WHERE added OR dropped OR len(restated_items) > 0"""

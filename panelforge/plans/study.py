@@ -140,6 +140,19 @@ def analysis_sample(panel: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     return SampleSteps(panel, cfg).sample
 
 
+def all_currency_sample(panel: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Small firms of a panel in any currency, with winsorized ratios. No step compares an amount of
+    money with a fixed limit, so the currency of a firm's accounts doesn't matter."""
+    kept = C.filter_quality(panel, dict.fromkeys(cfg.quality_above, 0.0)).where(
+        F.col(cfg.sme_staff_col) < cfg.sme_max_staff)
+    ratios = V.add_zero_filled_ratios(V.add_ratio(kept, cfg.outcome, cfg.income, cfg.assets),
+                                      dict(cfg.zero_filled), cfg.assets)
+    ratios = materialize(C.drop_incomplete(ratios, [cfg.outcome]), "ratios")
+    bounds = V.winsor_bounds(ratios, cfg.winsor_vars, cfg.winsor_lower, cfg.winsor_upper)
+    return C.filter_min_obs(V.winsorize(ratios, cfg.winsor_vars, bounds=bounds), cfg.entity,
+                            cfg.period, cfg.min_obs)
+
+
 def regression_sample(sample: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Complete cases of every regression variable; the interaction is formed if absent."""
     s = V.add_interaction(sample, cfg.interaction, cfg.main, cfg.moderator, if_absent=True)
