@@ -18,6 +18,15 @@ CONTEXT_BONUS = 0.3
 BLOCK_BITS = 8
 ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SPAN = "array<struct<start:int,end:int,text:string>>"
+ACCOUNT_COUNTRIES = {  # by length without spaces: registered countries and those that use the form unregistered
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV", 22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "AO|CV|GW|LY|MZ|PT|ST", 26: "DZ|IR|IS|TR",
+    27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU"}
+ACCOUNT = "|".join(rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}+(?![A-Za-z0-9])"
+                   for length, countries in ACCOUNT_COUNTRIES.items())
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -58,7 +67,10 @@ def mod_97(account: Column) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of personal data. ``sign`` must occur in a text for ``pattern`` to match there."""
+    """A kind of personal data. ``sign`` must occur in a text for ``pattern`` to match there.
+
+    A span is the pattern's group ``group``. One that looks ahead can reach beyond the match, so
+    that a span that turns out invalid doesn't hide another that begins inside it."""
 
     name: str
     sign: str
@@ -66,6 +78,7 @@ class Kind:
     valid: Callable[[Column], Column]
     score: float
     context: str
+    group: int = 0
 
 
 KINDS = (
@@ -79,16 +92,16 @@ KINDS = (
          .otherwise(False), 0.7, "card|credit|debit|visa|payment|karte|carte|tarjeta"),
     Kind("phone", "+", r"\+[0-9][\x20().0-9-]+[0-9]",
          lambda text: _digits_between(text, 9, 15), 0.6, "phone|tel|call|fax|mobil|whatsapp"),
-    Kind("iban", "", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    Kind("iban", "", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=({ACCOUNT}))[A-Z]{{2}}[0-9]{{2}}",
          lambda text: _let(F.replace(text, F.lit(" "), F.lit("")), mod_97), 0.7,
-         "iban|account|bank|konto|compte|cuenta"),
+         "iban|account|bank|konto|compte|cuenta", group=1),
     Kind("ssn", "-", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
          lambda text: F.lit(True), 0.3, "ssn|social|security|insurance"),
 )
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """All matches with their places in code points: the lengths of matches and of what lies
+def _matches(text: Column, pattern: str, group: int) -> Column:
+    """A group of all matches with their places in code points: the lengths of matches and of what lies
     between them, summed up in blocks so that many matches take little time."""
     def placed(found: Column) -> Column:
         hits, gaps, steps = found["hits"], found["gaps"], found["steps"]
@@ -104,7 +117,7 @@ def _matches(text: Column, pattern: str) -> Column:
                 return _let(start, lambda start: F.struct(
                     start.alias("start"), (start + F.length(hit)).alias("end"), hit.alias("text")))
 
-            return F.transform(hits, span)
+            return F.transform(found["spans"], span)
 
         return _let(sums, place)
 
@@ -112,9 +125,11 @@ def _matches(text: Column, pattern: str) -> Column:
         steps = lambda gaps: F.zip_with(
             hits, gaps, lambda hit, gap: F.coalesce(F.length(hit), F.lit(0)) + F.length(gap))
         return F.when(F.size(hits) > 0, _let(F.split(text, pattern, -1), lambda gaps: _let(
-            F.struct(hits.alias("hits"), gaps.alias("gaps"), steps(gaps).alias("steps")), placed)))
+            F.struct(hits.alias("hits"), gaps.alias("gaps"), steps(gaps).alias("steps"),
+                     (every(group) if group else hits).alias("spans")), placed)))
 
-    found = _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), split)
+    every = lambda group: F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    found = _let(every(0), split)
     return F.coalesce(found, F.array().cast(SPAN))
 
 
@@ -128,7 +143,7 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
                         F.lit(kind.name).alias("kind"), span["end"].alias("end"),
                         span["text"].alias("text"), (F.lit(kind.score) + bonus).alias("score"))
 
-    spans = F.transform(F.filter(_matches(text, kind.pattern),
+    spans = F.transform(F.filter(_matches(text, kind.pattern, kind.group),
                                  lambda span: kind.valid(span["text"])), scored)
     likely = F.filter(spans, lambda span: span["score"] >= SCORE_LIMIT)
     return F.when(F.contains(text, F.lit(kind.sign)), likely)

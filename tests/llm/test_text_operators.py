@@ -117,6 +117,20 @@ def test_checksums_and_context(spark):
         ("iban", "GB82 WEST 1234 5698 7654 32"), ("ssn", "123-45-6789")]
 
 
+def test_accounts_before_other_words(spark):
+    """The accounts are published examples; what stands around them is made up."""
+    accounts = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947",
+                "FR1420041010050500013M02606", "MT84MALT011000012345MTLCAST001S"]
+    around = ["{} BIC COBADEFFXXX", "{} Please pay", "{} 2500 EUR", "{} A", "BA12 {}", "{}", "{}X", "É {} {}"]
+    texts = [form.replace("{}", account) for account in accounts for form in around]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    for row in personal_data.find_personal_data(docs).collect():
+        account, form = accounts[row.doc_id // len(around)], around[row.doc_id % len(around)]
+        found = [s for s in row.spans if s.kind == "iban"]
+        assert [s.text for s in found] == [account] * (form.count("{}") if form != "{}X" else 0), texts[row.doc_id]
+        assert all(texts[row.doc_id][s.start:s.end] == account for s in found)
+
+
 def test_lookup_table_is_even_and_stable():
     names = [f"s{i}" for i in range(10)]
     table = sharding.lookup_table(names, 10_007)
