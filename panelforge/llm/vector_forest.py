@@ -5,6 +5,9 @@ leaf is small enough to compare all its vectors. A vector close to a split, rela
 projections spread there, also goes to the leaf on the other side of the closest one. Two vectors
 that a tree parts anyway meet in one of the others. Cosines are checked within leaves, and links
 from all leaves are united. Equal vectors count as one, so copies cannot fill a leaf.
+
+A group that is larger than a leaf never meets as a whole. Its links join it all the same, but are
+then counted anew over all its pairs.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from .graph import connected_components, local_components
 
 TREES, LEAF_ROWS, OVERLAP, SEED = 12, 2048, 0.1, 5
 PAIR_ROWS = 256
+TILE_NUMBERS = 1 << 21  # components of all vectors in a tile, one side of the pairs of a task
 
 
 @dataclass
@@ -153,6 +157,65 @@ def _leaf_links(limit: float, dimensions: int):
     return links
 
 
+def _tile_links(limit: float, dimensions: int):
+    """Links between two tiles of a group, or within one, as part counts of each vector.
+
+    Angles to the second tile's centre settle most pairs of a tight group: two vectors are at most
+    as far apart as the sum of their angles, and at least as far as the difference. Only pairs that
+    this leaves open are compared."""
+    widest, slack = np.arccos(np.clip(limit, -1, 1)), 1e-6
+
+    def links(key: tuple, table: pa.Table) -> pa.Table:
+        low, high = key[1].as_py(), key[2].as_py()
+        table = table.combine_chunks()
+        tile, node = table["tile"].to_numpy(), table["node"].to_numpy()
+        copies = table["copies"].to_numpy().astype(float)
+        unit = unit_vectors(table["embedding"].chunk(0), dimensions)
+        centre = unit[tile == high].sum(0)
+        angle = np.arccos(np.clip(unit @ centre / max(np.linalg.norm(centre), 1e-300), -1, 1))
+        order = np.argsort(angle)
+        left, right = order[tile[order] == low], order[tile[order] == high]
+        others, weight, apart = unit[right], copies[right], angle[right]
+        found, back = np.zeros(len(node)), np.zeros(len(right))
+        for start in range(0, len(left), PAIR_ROWS):
+            rows = left[start:start + PAIR_ROWS]
+            nearest, farthest = angle[rows[0]], angle[rows[-1]]
+            sure = np.searchsorted(apart, widest - slack - farthest, "right")
+            first = max(sure, np.searchsorted(apart, nearest - widest - slack))
+            last = max(first, np.searchsorted(apart, farthest + widest + slack, "right"))
+            near = unit[rows] @ others[first:last].T >= limit
+            if low == high:
+                own = np.arange(max(start, first), min(start + len(rows), last))
+                near[own - start, own - first] = True
+            near = near.astype(float)
+            found[rows] += weight[:sure].sum() + near @ weight[first:last]
+            back[:sure] += copies[rows].sum()
+            back[first:last] += copies[rows] @ near
+        if low == high:
+            found -= copies
+        else:
+            found[right] += back
+        return pa.table({"node": node, "links": found.astype(np.int64)})
+
+    return links
+
+
+def group_links(members: DataFrame, limit: float, dimensions: int, tile_rows: int) -> DataFrame:
+    """``node`` and ``links`` (copies of other vectors in its group with a cosine of ``limit`` or
+    more) of every row of ``members``: ``component``, ``rows`` (the group's size), ``node``,
+    ``copies`` and ``embedding``.
+
+    A group is dealt into tiles of about ``tile_rows`` vectors, and each pair of tiles is a task."""
+    tiles = F.ceil(F.col("rows") / tile_rows)
+    return (members.withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
+            .select("component", F.least("tile", "other").alias("low"),
+                    F.greatest("tile", "other").alias("high"), "tile", "node", "copies", "embedding")
+            .groupBy("component", "low", "high")
+            .applyInArrow(_tile_links(limit, dimensions), "node long, links long")
+            .groupBy("node").agg(F.sum("links").alias("links")))
+
+
 def near_vectors(vectors: DataFrame, limit: float = 0.9, trees: int = TREES,
                  leaf_rows: int = LEAF_ROWS) -> DataFrame:
     """One row per row of ``vectors`` (``vec_id``, ``embedding``): ``vec_id``, ``n_links`` (other
@@ -191,8 +254,16 @@ def near_vectors(vectors: DataFrame, limit: float = 0.9, trees: int = TREES,
         .groupBy("leaf").applyInArrow(_leaf_links(limit, dimensions), "a long, b long, links long"),
         "vector-links")
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-    groups = (distinct.join(connected_components(links), "node", "left").join(counts, "node", "left")
+    groups = (distinct.join(connected_components(links), "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
+    large = materialize(groups.groupBy("component").agg(F.count("*").alias("rows"))
+                        .filter(F.col("rows") > leaf_rows), "large-groups")
+    if not large.isEmpty():
+        members = groups.join(F.broadcast(large), "component")
+        whole = materialize(group_links(members, limit, dimensions, max(1, TILE_NUMBERS // dimensions)),
+                            "group-links")
+        counts = counts.join(whole, "node", "left_anti").union(whole)
+    groups = groups.join(counts, "node", "left")
     heads = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
     groups = materialize(groups.join(heads, "component").select(
         "embedding", "component_id",

@@ -32,6 +32,38 @@ def test_links_match_all_pairs(spark, leaf_rows):
     assert (found.loc[[1, 2, 3, 4, 5], "n_links"] == 0).all() and found.loc[[1, 2, 3, 4, 5], "kept"].all()
 
 
+def large_group():
+    """Vectors around one centre, from all but equal to too far apart, some of them repeated."""
+    random = np.random.default_rng(4)
+    spread = np.repeat([0.02, 0.1, 0.14, 0.25], 200)[:, None]
+    unit = random.normal(size=16) / 4 + random.normal(size=(800, 16)) * spread / 2
+    return unit / np.linalg.norm(unit, axis=1, keepdims=True), random.integers(1, 4, 800)
+
+
+def test_links_of_a_group_larger_than_a_leaf(spark):
+    unit, copies = large_group()
+    rows = [(i, [float(x) for x in unit[i]]) for i in np.repeat(np.arange(800), copies).tolist()]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_forest.near_vectors(vectors, leaf_rows=60).toPandas().drop_duplicates("vec_id")
+    found = found.set_index("vec_id").loc[range(800)]
+    exact = (unit @ unit.T >= 0.9) @ copies - 1
+    group = (found.component_id == found.component_id.mode()[0]).to_numpy()
+    assert group.sum() > 600 and (found.n_links.to_numpy() == exact)[group].mean() > 0.98
+
+
+@pytest.mark.parametrize("tile_rows", [10_000, 150])
+def test_tiles_count_every_pair(spark, tile_rows):
+    unit, copies = large_group()
+    rows = [(7, 800, i, int(copies[i]), [float(x) for x in unit[i]]) for i in range(800)]
+    rows += [(8, 3, 800 + i, 1, [0.0] * 15 + [1.0 + i]) for i in range(3)]
+    members = spark.createDataFrame(
+        rows, "component long, rows long, node long, copies long, embedding array<double>")
+    for limit in (0.9, 0.99):
+        found = dict(vector_forest.group_links(members, limit, 16, tile_rows).collect())
+        exact = (unit @ unit.T >= limit) @ copies - copies
+        assert [found[i] for i in range(803)] == [*exact.tolist(), 2, 2, 2]
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vector_forest.near_vectors(empty).count() == 0
