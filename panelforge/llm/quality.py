@@ -26,6 +26,7 @@ MEMBERS = np.array([[byte in members for members in CLASSES.values()] for byte i
 STATISTICS = len(CLASSES) + 7
 FOURIER, SPREAD, RIDGE, SEED = 256, 0.15, 1e-3, 11
 BINS = 2000
+WINDOW = 200  # words among which repeated ones are counted, so that long texts compare with short ones
 
 
 def statistics(text: bytes) -> list[float]:
@@ -35,9 +36,10 @@ def statistics(text: bytes) -> list[float]:
     shares = np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ MEMBERS / len(text)
     words, lines = text.split(), text.split(b"\n")
     n = max(1, len(words))
+    fresh = sum(len({*words[i:i + WINDOW]}) for i in range(0, len(words), WINDOW))
     return [*np.sqrt(shares).tolist(), float(np.log1p(len(text))), (len(text) - len(words)) / n / 8,
             len({*words}) / n, len({*lines}) / len(lines), float(np.log1p(len(text) / len(lines))),
-            len({*words[:200]}) / max(1, min(n, 200)), float(np.log1p(max(map(len, words), default=0)))]
+            fresh / n, float(np.log1p(max(map(len, words), default=0)))]
 
 
 def _statistics(text: Column) -> Column:

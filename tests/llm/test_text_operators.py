@@ -51,6 +51,13 @@ def test_quality_of_unseen_documents(spark):
     assert {r[0] for r in docs.select(quality.score(docs.text, nothing)).collect()} == {0.5}
 
 
+def test_repetition_counts_wherever_it_stands():
+    varied = [b"w%03d" % i for i in range(400)]
+    early, late = varied[:200] * 2 + varied, varied + varied[:1] * 400
+    assert quality.statistics(b" ".join(varied))[-2] == quality.statistics(b" ".join(early))[-2] == 1
+    assert quality.statistics(b" ".join(late))[-2] == (400 + 2) / 800
+
+
 def test_isotonic_fit_is_the_pooled_one():
     centre, level = quality.isotonic(np.arange(5.0), np.ones(5), np.array([0.0, 3.0, 1.0, 2.0, 4.0]))
     assert centre.tolist() == [0, 2, 4] and level.tolist() == [0, 2, 4]
