@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from ..session import materialize
 from .graph import connected_components, local_components
 
 TREES, LEAF_ROWS, OVERLAP, SEED = 12, 2048, 0.1, 5
+MISSED = 0.001  # share of the pairs right at the limit that may never meet
 PAIR_ROWS = 256
 TILE_NUMBERS = 1 << 21  # components of all vectors in a tile, one side of the pairs of a task
 
@@ -83,6 +85,27 @@ class Forest:
             yield home, node, along
 
 
+def trees_needed(rows: int, leaf_rows: int, limit: float) -> int:
+    """Trees in which all but ``MISSED`` of the pairs with a cosine of ``limit`` meet, ``TREES`` at least.
+
+    The deeper a tree, the more often it parts a pair. How often is tried out on pairs of evenly
+    spread vectors, whose places along a projection are normal with the cosine as correlation."""
+    depth = max(0, int(np.ceil(np.log2(max(1, 2 * rows / leaf_rows)))))
+    if not depth or limit >= 1:
+        return TREES
+    one, two = np.random.default_rng(SEED).normal(size=(2, 50_000, depth))
+    two = limit * one + np.sqrt(1 - limit ** 2) * two
+    band = NormalDist().inv_cdf(0.5 + OVERLAP / 2)
+    paths = []
+    for along in (one, two):
+        other = along > 0
+        closest, row = np.abs(along).argmin(1), np.arange(len(along))
+        other[row, closest] ^= np.abs(along[row, closest]) < band
+        paths.append((along > 0, other))
+    meet = np.any([(a == b).all(1) for a in paths[0] for b in paths[1]], axis=0).mean()
+    return max(TREES, int(np.ceil(np.log(MISSED) / np.log1p(-min(max(meet, 1e-4), 0.9999)))))
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector has a direction: no component is null or not finite, and one isn't zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -216,21 +239,23 @@ def group_links(members: DataFrame, limit: float, dimensions: int, tile_rows: in
             .groupBy("node").agg(F.sum("links").alias("links")))
 
 
-def near_vectors(vectors: DataFrame, limit: float = 0.9, trees: int = TREES,
+def near_vectors(vectors: DataFrame, limit: float = 0.9, trees: int | None = None,
                  leaf_rows: int = LEAF_ROWS) -> DataFrame:
     """One row per row of ``vectors`` (``vec_id``, ``embedding``): ``vec_id``, ``n_links`` (other
     vectors found with a cosine of ``limit`` or more), ``component_id`` (smallest ``vec_id``
     reachable over links) and ``kept`` (whether that is the row's own).
 
     Vectors that are null or zero or have a component that is null or not finite link with nothing.
-    More trees find more of the pairs just above the limit; no pair below it is ever linked."""
+    More trees find more of the pairs just above the limit; no pair below it is ever linked. Unless
+    ``trees`` is given, their number follows from the table's size (see ``trees_needed``)."""
     rows = vectors.select("vec_id", F.when(usable(F.col("embedding")), F.col("embedding"))
                           .alias("embedding"))
     distinct = materialize(
         rows.filter("embedding IS NOT NULL").groupBy("embedding")
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id()), "vectors")
-    dimensions = distinct.agg(F.max(F.size("embedding"))).first()[0] or 1
+    dimensions, size = distinct.agg(F.max(F.size("embedding")), F.count("*")).first()
+    dimensions, trees = dimensions or 1, trees or trees_needed(size, leaf_rows, limit)
     forest = grow(distinct, dimensions, trees, leaf_rows)
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ def test_links_match_all_pairs(spark, leaf_rows):
     rows = corpus()
     odd = [(1, None, 0), (2, [0.0] * 16, 0), (3, [float("nan")] * 16, 0), (4, [None] * 16, 0), (5, [], 0)]
     vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, node long")
-    found = vector_forest.near_vectors(vectors, leaf_rows=leaf_rows, trees=24).toPandas().set_index("vec_id")
+    found = vector_forest.near_vectors(vectors, leaf_rows=leaf_rows).toPandas().set_index("vec_id")
     ids, unit = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     near = unit @ unit.T >= 0.9
@@ -32,6 +32,24 @@ def test_links_match_all_pairs(spark, leaf_rows):
     assert (found.loc[[1, 2, 3, 4, 5], "n_links"] == 0).all() and found.loc[[1, 2, 3, 4, 5], "kept"].all()
 
 
+def test_pairs_at_the_limit_meet_in_deep_trees():
+    depth, random = 14, np.random.default_rng(6)
+    trees = vector_forest.trees_needed(2048 << depth - 1, 2048, 0.9)
+    forest = vector_forest.Forest(trees, 64)
+    for node in range(trees * (2 ** depth - 1)):
+        forest.split(node, -0.1257, 0.0, 0.1257)
+    one, two = random.normal(size=(2, 4000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    two -= (one * two).sum(1, keepdims=True) * one
+    two = 0.9 * one + np.sqrt(0.19) * two / np.linalg.norm(two, axis=1, keepdims=True)
+    met = np.zeros(4000, bool)
+    for home, other, _ in forest.leaves(np.vstack([one, two])):
+        for a in (home, other):
+            for b in (home, other):
+                met |= a[:4000] == b[4000:]
+    assert met.mean() > 0.995
+
+
 def large_group():
     """Vectors around one centre, from all but equal to too far apart, some of them repeated."""
     random = np.random.default_rng(4)
