@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,10 @@ from pyspark.sql import functions as F
 from ..session import materialize
 
 BUCKET_BITS, GRAM = 15, 4
-MOST_LANGUAGES = 200
 TEXT_POWER = 0.25  # overlapping sequences of 4 bytes tell the same thing 4 times
 HOST_PAGES, SMOOTHING = 5.0, 0.5
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|nav|template)\b.*?</\1\s*>|<[^<>]*>", re.S | re.I)
+TAG = re.compile("<[^<>]*>")
+HIDDEN = re.compile(r"<(!--|(?:script|style|nav|template)\b)", re.I)
 
 
 def sequences(text: bytes) -> np.ndarray:
@@ -36,7 +37,7 @@ def sequences(text: bytes) -> np.ndarray:
 
 def text_model(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages of ``docs`` (``text``, ``lang``) in order, and the log probability of every bucket
-    in each. All rows with a language count; the model has one number per language and bucket."""
+    in each. All rows with a language count; the model takes 128 KB for each language."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
         for batch in batches:
@@ -52,10 +53,7 @@ def text_model(docs: DataFrame) -> tuple[list[str], np.ndarray]:
             yield pa.record_batch({"lang": [lang] * len(at), "bucket": at, "count": sums[at]})
 
     known = docs.filter("lang IS NOT NULL").select("lang", "text")
-    languages = sorted(row.lang for row in known.select("lang").distinct()
-                       .limit(MOST_LANGUAGES + 1).collect())
-    if len(languages) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages: is `lang` a language?")
+    languages = sorted(row.lang for row in known.select("lang").distinct().collect())
     sums = np.full((len(languages), 1 << BUCKET_BITS), SMOOTHING)
     found = known.mapInArrow(counted, "lang string, bucket long, count long").groupBy(
         "lang", "bucket").agg(F.sum("count").alias("count")).toPandas()
@@ -63,17 +61,35 @@ def text_model(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     return languages, np.log(sums / sums.sum(1, keepdims=True)).astype(np.float32)
 
 
+@cache
+def _end_of(kind: str) -> re.Pattern:
+    return re.compile("-->" if kind == "!--" else rf"</{kind}\s*>", re.I)
+
+
 def visible_text(page: str) -> str:
-    """Text of an HTML page without markup, scripts and navigation."""
-    return html.unescape(HIDDEN.sub(" ", page))
+    """Text of an HTML page without markup, comments, scripts and navigation. What is opened and never
+    closed hides nothing but its tag. Takes time in proportion to the page's length."""
+    shown, start, at, endless = [], 0, 0, set()
+    while found := HIDDEN.search(page, at):
+        kind, at = found[1].lower(), found.end()
+        end = None if kind in endless else _end_of(kind).search(page, at)
+        if end:
+            shown.append(page[start:found.start()])
+            start = at = end.end()
+        else:  # the rest of the page has no such end for others either
+            endless.add(kind)
+    return html.unescape(" ".join(TAG.sub(" ", part) for part in [*shown, page[start:]]))
 
 
 def _text_evidence(page: Column, model: np.ndarray) -> Column:
     """Log probability of the page's text in each language, up to a constant."""
+    def of_text(text: str) -> np.ndarray:
+        buckets, times = np.unique(sequences(text.encode()), return_counts=True)
+        return TEXT_POWER * np.array([chance[buckets] @ times.astype(float) for chance in model])
+
     @F.arrow_udf("array<double>")
     def evidence(pages: pa.Array) -> pa.Array:
-        found = [TEXT_POWER * model[:, sequences(visible_text(x.as_py() or "").encode())]
-                 .sum(1, dtype=float) for x in pages]
+        found = [of_text(visible_text(x.as_py() or "")) for x in pages]
         return pa.array([x - x.max() for x in found], pa.list_(pa.float64()))
 
     return evidence(page)
@@ -94,13 +110,14 @@ def identify(pages: DataFrame, docs: DataFrame) -> DataFrame:
     ``url``, ``html``), among the languages that ``docs`` (``text``, ``lang``) has texts of.
 
     A null address, page or declaration is evidence like any other value: it counts as often as it
-    goes with each language. If ``docs`` has no language, both results are null."""
+    goes with each language. Of equally likely languages, the first in alphabetical order is given.
+    Repeated rows are pages of their own. If ``docs`` has no language, both results are null."""
     languages, model = text_model(docs)
     if not languages:
         return pages.select("page_id", F.lit(None).cast("string").alias("language"),
                             F.lit(None).cast("double").alias("probability"))
     declared = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")),
-                                        r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})", 1))
+                                        r"(?i)<html\b[^<>]*?\blang\s*=\s*[\"']?([a-z]{2,3})", 1))
 
     @F.arrow_udf("array<double>")
     def shares(evidence: pa.Array) -> pa.Array:

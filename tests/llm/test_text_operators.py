@@ -1,12 +1,16 @@
 """Token counts, quality scores, page languages, personal data and sharding."""
 
+import math
 import os
 import random
 import re
+import time
+from collections import Counter
 
 import numpy as np
 import pytest
 import tokenizers
+from pyspark.sql import functions as F
 
 from panelforge.llm import language, personal_data, quality, sharding, token_counts
 
@@ -81,6 +85,45 @@ def test_page_languages(spark):
     assert language.identify(empty, docs.limit(0)).count() == 0
 
 
+def test_visible_text_matches_one_pattern():
+    """The pattern states the rule, but takes very long for pages with many unclosed comments."""
+    rule = re.compile(r"<!--.*?-->|<(script|style|nav|template)\b.*?</\1\s*>|<[^<>]*>", re.S | re.I)
+    draw = random.Random(4)
+    parts = ["<!--", "-->", "<script>", "</SCRIPT >", "<nav x>", "</nav>", "<navy>", "<", ">", "a", "b\n", "<p>"]
+    for _ in range(3000):
+        page = "".join(draw.choices(parts, k=draw.randint(0, 14)))
+        assert language.visible_text(page) == rule.sub(" ", page), page
+
+
+def test_languages_of_very_long_pages(spark):
+    docs = spark.createDataFrame([("the cat and the dog " * 9, "en"), ("der Hund und die Katze " * 9, "de")]
+                                 + [(f"{i} " * 50, f"x{i}") for i in range(250)], "text string, lang string")
+    parts = ["<!--", "<script>", "<html ", "<nav></script", "der und "]
+    pages = spark.createDataFrame([*enumerate(parts)], "page_id long, part string").select(
+        "page_id", F.lit("http://a.de").alias("url"),
+        F.expr("concat('der Hund und ', repeat(part, 10000000 div length(part)))").alias("html"))
+    started = time.monotonic()
+    assert language.identify(pages, docs).count() == len(parts)
+    assert time.monotonic() - started < 120
+
+
+def test_language_evidence_matches_a_plain_computation(spark):
+    texts = [("the cat and the dog", "en"), ("der Hund und die Katze", "de"), ("the dog", "en"), (None, "de")]
+    languages, model = language.text_model(spark.createDataFrame(texts, "text string, lang string"))
+    assert languages == ["de", "en"]
+    pages = ["<p>the Hund</p>", "und und und", "", None]
+    found = [row[0] for row in spark.createDataFrame([(page,) for page in pages], "html string").select(
+        language._text_evidence(F.col("html"), model)).collect()]
+    counts = {lang: Counter() for lang in languages}
+    for text, lang in texts:
+        counts[lang].update(language.sequences((text or "").encode()).tolist())
+    for page, evidence in zip(pages, found):
+        text = re.sub("<[^<>]*>", " ", page or "").encode()
+        expected = [sum(math.log((counts[lang][x] + 0.5) / (counts[lang].total() + 0.5 * 2 ** 15))
+                        for x in language.sequences(text).tolist()) / 4 for lang in languages]
+        assert np.allclose(evidence, np.array(expected) - max(expected), atol=1e-4)
+
+
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
          "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
          "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
