@@ -9,14 +9,15 @@ Layout of a snapshot root::
 Every yearly file carries all source columns unchanged (``fyear`` stays as the source typed it;
 ``year`` is only the folder key). Folders starting with ``_`` are invisible to Parquet reads.
 A snapshot folder is never overwritten: a new pull writes a new folder and earlier snapshots
-stay as they are. Loading reads the newest folder by name, one yearly folder at a time, skips
-unreadable files, and unions the years by column name.
+stay as they are. Loading reads the newest folder by name, skips unreadable files, and unions the
+years by column name.
 """
 
 from __future__ import annotations
 
 import re
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,21 +162,50 @@ def _read_if(spark: SparkSession, paths: list[str], unless: str) -> DataFrame |
         raise
 
 
-def read_years(spark: SparkSession, folder: str, years: list[int] | None = None,
-               skipped: list[str] | None = None) -> dict[int, DataFrame | None]:
-    """Each yearly folder's readable files; ``None`` for a year without any. Paths of corrupt files
-    are added to ``skipped``. Any other error, such as a denied or failing storage, is raised."""
+def readable_files(spark: SparkSession, folder: str, years: list[int] | None = None,
+                   skipped: list[str] | None = None) -> dict[int, dict[str, int]]:
+    """Each yearly folder's readable files with their number of rows; paths of corrupt files are added
+    to ``skipped``.
+
+    One distributed job reads the footers of all files. Only files that gave no rows there, which are
+    corrupt or empty, are opened again one by one; any error but a corrupt file, such as a denied or
+    failing storage, is raised."""
+    keys = {int(name.removeprefix(f"{YEAR_KEY}=")): f"{folder}/{name}"
+            for name in list_folders(spark, folder) if name.startswith(f"{YEAR_KEY}=")}
+    keys = {year: path for year, path in keys.items() if years is None or year in years}
+    if not keys:
+        raise FileNotFoundError(f"no yearly folder in {folder}")
+    counts = (spark.read.schema(f"{YEAR_KEY} int").option("basePath", folder)
+              .option("ignoreCorruptFiles", "true").parquet(*keys.values())
+              .groupBy(F.col("_metadata.file_path").alias("path")).count().collect())
+    rows = {tuple(unquote(r["path"]).split("/")[-2:]): r["count"] for r in counts}
     found = {}
-    for name in list_folders(spark, folder):
-        year = name.removeprefix(f"{YEAR_KEY}=")
-        if year == name or (years is not None and int(year) not in years):
-            continue
-        files = list_files(spark, f"{folder}/{name}")
-        frames = {f: _read_if(spark, [f], CORRUPT) for f in files}
-        if skipped is not None:
-            skipped += [f for f, frame in frames.items() if frame is None]
-        readable = [frame for frame in frames.values() if frame is not None]
-        found[int(year)] = union_by_name(readable) if readable else None
+    for year, path in keys.items():
+        found[year] = {}
+        for file in list_files(spark, path):
+            count = rows.get(tuple(file.split("/")[-2:]))
+            if count is None:
+                alone = _read_if(spark, [file], CORRUPT)
+                if alone is None:
+                    if skipped is not None:
+                        skipped.append(file)
+                    continue
+                count = alone.count()
+            found[year][file] = count
+    return found
+
+
+def _by_types(spark: SparkSession, parts: list[list[str]]) -> dict[frozenset, list[str]]:
+    """Files by the types of their columns. ``parts`` are lists of files that mostly agree; halves of
+    them are read apart until the types of each agree."""
+    files = [file for part in parts for file in part]
+    together = _read_if(spark, files, CONFLICT)
+    if together is not None:
+        return {frozenset(together.dtypes): files}
+    parts = parts if len(parts) > 1 else [[file] for file in files]
+    found = _by_types(spark, parts[:len(parts) // 2])
+    for types, more in _by_types(spark, parts[len(parts) // 2:]).items():
+        found[types] = found.get(types, []) + more
     return found
 
 
@@ -185,7 +215,7 @@ def read_snapshot(spark: SparkSession, folder: str, years: list[int] | None = No
     missing from a year is NULL there; text-versus-number conflicts become text). Paths of corrupt
     files, which are left out, are added to ``skipped``.
 
-    One scan reads all files unless one is corrupt or their types conflict."""
+    One scan reads all files whose column types agree, however many there are."""
     keys = [f for f in list_folders(spark, folder) if f.startswith(f"{YEAR_KEY}=") and (
         years is None or int(f.removeprefix(f"{YEAR_KEY}=")) in years)]
     if not keys:
@@ -193,22 +223,23 @@ def read_snapshot(spark: SparkSession, folder: str, years: list[int] | None = No
     together = _read_if(spark, [f"{folder}/{k}" for k in keys], f"{CORRUPT}|{CONFLICT}")
     if together is not None:
         return together
-    frames = [f for f in read_years(spark, folder, years, skipped).values() if f is not None]
-    if not frames:
+    by_year = [[*files] for files in readable_files(spark, folder, years, skipped).values() if files]
+    if not by_year:
         raise FileNotFoundError(f"no readable yearly file in {folder}")
-    return union_by_name(frames)
+    return union_by_name([spark.read.option("mergeSchema", "true").parquet(*group)
+                          for group in _by_types(spark, by_year).values()])
 
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per yearly folder of a snapshot: ``fyear``, ``file_name``, ``status`` (``read``, or
     ``skipped`` if none of its files is readable) and the ``rows`` read."""
-    rows = []
-    for year, frame in read_years(spark, folder).items():
-        count = 0 if frame is None else frame.count()
-        rows.append((year, f"fyear_{year}.parquet", "skipped" if frame is None else "read", count))
-    if all(status == "skipped" for _, _, status, _ in rows):
+    found = readable_files(spark, folder)
+    if not any(found.values()):
         raise FileNotFoundError(f"no readable yearly file in {folder}")
-    return spark.createDataFrame(rows, "fyear int, file_name string, status string, rows bigint")
+    return spark.createDataFrame(
+        [(year, f"fyear_{year}.parquet", "read" if files else "skipped", sum(files.values()))
+         for year, files in found.items()],
+        "fyear int, file_name string, status string, rows bigint")
 
 
 def newest_snapshot(spark: SparkSession, root: str) -> str:

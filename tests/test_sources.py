@@ -152,3 +152,26 @@ def test_a_year_may_span_several_files(spark, small):
     names = SN.list_folders(spark, folder)
     assert any(len(SN.list_files(spark, f"{folder}/{n}")) > 1 for n in names if n.startswith("year="))
     assert SN.read_snapshot(spark, folder).count() == records.count()
+
+
+def test_one_scan_reads_all_files_of_the_same_types(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="snapshot-") + "/2030-01-01_00-00-00"
+    for year, kind in ((2015, "double"), (2016, "string"), (2017, "double"), (2018, "string")):
+        (spark.range(100).selectExpr("id", f"CAST(id AS {kind}) AS xrd").repartition(25)
+         .write.parquet(f"{folder}/year={year}"))
+    spark.range(0).selectExpr("id", "CAST(id AS double) AS xrd").write.parquet(f"{folder}/year=2019")
+    damaged = SN.list_files(spark, f"{folder}/year=2016")[3].removeprefix("file:")
+    os.remove(f"{os.path.dirname(damaged)}/.{os.path.basename(damaged)}.crc")
+    with open(damaged, "w") as file:  # damage made up for the test
+        file.write("not a table, but long enough to be read as one")
+    reads = []
+    read_if = SN._read_if
+    monkeypatch.setattr(SN, "_read_if", lambda spark, paths, unless: (
+        reads.append(len(paths)), read_if(spark, paths, unless))[1])
+    skipped = []
+    rows = SN.read_snapshot(spark, folder, skipped=skipped)
+    assert [path.removeprefix("file:") for path in skipped] == [damaged]
+    assert dict(rows.dtypes)["xrd"] == "string" and 390 < rows.count() < 400
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 2
+    # Of over 100 files, only the damaged and the empty one are opened alone.
+    assert sum(reads.count(n) for n in (0, 1)) <= 3 and len(reads) < 13
