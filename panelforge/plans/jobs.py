@@ -23,6 +23,7 @@ from ..operators import features as V
 from ..operators import inference as I
 from ..operators import profiling as P
 from ..operators import regression as R
+from ..operators.history import value_history
 from ..operators.quantiles import approx_quantiles, exact_quantiles
 from ..operators.restatements import pull_restatements as restatements
 from ..session import concurrently, job, materialize, run_folder
@@ -215,6 +216,15 @@ def pull_restatements(spark, folder):
                         run.t["pull_log"].where("status = 'ok'"), RESTATED_ITEMS)
 
 
+@job
+def firm_year_history(spark, folder):
+    """When each value of every firm-year's accounts items was known, over all pulls. With
+    ``operators.history``, the result gives the panel as it was known at any time."""
+    run = StudyRun(spark, folder)
+    return value_history(X.standard_records(run.t["fundamentals"], run.cfg),
+                         run.t["pull_log"].where("status = 'ok'"), RESTATED_ITEMS)
+
+
 @job
 def normalize_column_names(spark, folder):
     """Every distinct source column name, its normalised form, and whether another name of the

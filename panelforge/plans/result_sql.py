@@ -439,3 +439,26 @@ SELECT pull_id, earlier_pull_id, gvkey, fyear,
        CASE WHEN added THEN 'added' WHEN dropped THEN 'dropped' ELSE 'restated' END AS change,
        restated_items
 FROM compared WHERE added OR dropped OR len(restated_items) > 0"""
+
+_LONG_ITEMS = " UNION ALL ".join(
+    f"""SELECT pull_id, gvkey, fyear, '{c}' AS item, "{c}" AS value FROM standard""" for c in _RESTATED)
+# Within equal sets, places and row numbers move together as long as no pull lies between.
+FIRM_YEAR_HISTORY_SQL = f"""WITH {STANDARD_CTE},
+counting AS (
+  SELECT pull_id, fyear, row_number() OVER w AS place, lead(pull_id) OVER w AS following
+  FROM (SELECT DISTINCT pull_id, fyear FROM pull_log WHERE status = 'ok')
+  WINDOW w AS (PARTITION BY fyear ORDER BY pull_id)
+),
+held AS (
+  SELECT gvkey, CAST(fyear AS INTEGER) AS fyear, item, pull_id, place, following,
+         list_sort(list(DISTINCT value)) AS item_values
+  FROM ({_LONG_ITEMS}) JOIN counting USING (pull_id, fyear)
+  WHERE gvkey IS NOT NULL AND value IS NOT NULL AND NOT isnan(value) GROUP BY ALL
+),
+stretches AS (
+  SELECT *, place - row_number() OVER (PARTITION BY gvkey, fyear, item, item_values ORDER BY place) AS stretch
+  FROM held
+)
+SELECT gvkey, fyear, item, min(pull_id) AS known_from,
+       nullif(max_by(coalesce(following, ''), place), '') AS known_until, item_values
+FROM stretches GROUP BY gvkey, fyear, item, item_values, stretch"""
