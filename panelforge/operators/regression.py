@@ -25,6 +25,10 @@ from ..functions.distributions import normal_two_sided, student_t_two_sided
 from ..session import materialize
 
 
+class NotEstimable(ValueError):
+    """The rows don't determine the model: too few of them, or collinear or absorbed regressors."""
+
+
 @dataclass
 class Fit:
     """A fitted model: coefficients in display order plus the statistics the reports need."""
@@ -72,10 +76,10 @@ def _scaled_inverse(m: np.ndarray, max_condition: float = 1e12) -> np.ndarray:
     a matrix whose scaled condition number exceeds ``max_condition`` (collinear regressors)."""
     d = np.sqrt(np.diag(m))
     if np.any(d == 0):
-        raise ValueError("a regressor has no variation")
+        raise NotEstimable("a regressor has no variation")
     scaled = m / np.outer(d, d)
     if np.linalg.cond(scaled) > max_condition:
-        raise ValueError("the regressors are collinear")
+        raise NotEstimable("the regressors are collinear")
     return np.linalg.inv(scaled) / np.outer(d, d)
 
 
@@ -105,7 +109,7 @@ def pooled_ols(df: DataFrame, y: str, xs: list[str], cov_type: str = "hc3") -> F
     row = df.agg(*aggs).first().asDict()
     n = int(row["n"])
     if n <= k + 1:
-        raise ValueError("not enough observations")
+        raise NotEstimable("not enough observations")
     means = np.array([row[f"m{i}"] for i in range(len(cols))])
     cov = _sym_from(row, len(cols), "c") * n
     sxx, sxy, syy = cov[1:, 1:], cov[1:, 0], cov[0, 0]
@@ -160,10 +164,13 @@ class WithinResult:
     entities: int
     periods: int
     rank_deficit: int
+    absorbed: int | None = None  # rank of all dummies, where they are not one for each entity and period
+    levels: list = field(default_factory=list)  # the periods, in the order of `period_inverse`
+    period_inverse: np.ndarray | None = None  # turns sums of entity-demeaned values by period into effects
 
 
 def within_transform(df: DataFrame, cols: list[str], entity: str, period: str,
-                     rcond: float = 1e-12) -> WithinResult:
+                     rcond: float = 1e-12, keep: tuple = ()) -> WithinResult:
     """Residuals of every column's least-squares projection on entity and period dummies,
     exact for unbalanced panels (Wansbeek and Kapteyn):
 
@@ -173,7 +180,8 @@ def within_transform(df: DataFrame, cols: list[str], entity: str, period: str,
       pivoted so ``A`` is one aggregate of T(T+1)/2 sums);
     * period effects ``g = pinv(A) b`` on the driver (T x T);
     * ``z - (m_i - mean of g over the entity's rows) - g_t``, one join on the entity key.
-    """
+
+    Columns named in ``keep`` are also passed on as they are, as ``raw_<name>``."""
     z = [F.col(c).cast("double") for c in cols]
     cells = (df.groupBy(entity, period)
              .agg(F.count(F.lit(1)).alias("c"), *[F.sum(zj).alias(f"s{j}") for j, zj in enumerate(z)])
@@ -206,7 +214,8 @@ def within_transform(df: DataFrame, cols: list[str], entity: str, period: str,
         qrow = wide.agg(*aggs).first().asDict()
         q = _sym_from(qrow, tcount, "q")
         amat = np.diag(n_t) - q
-        gamma = np.linalg.pinv(amat, rcond=rcond, hermitian=True) @ b
+        inverse = np.linalg.pinv(amat, rcond=rcond, hermitian=True)
+        gamma = inverse @ b
         rank = np.linalg.matrix_rank(amat, tol=rcond * max(1.0, np.abs(amat).max()))
         gmaps = [F.create_map(*[x for p, gval in zip(periods, gamma[:, j])
                                 for x in (F.lit(p), F.lit(float(gval)))]) for j in range(len(cols))]
@@ -220,10 +229,13 @@ def within_transform(df: DataFrame, cols: list[str], entity: str, period: str,
         entities = int(qrow["N"])
     finally:
         cells.unpersist()
-    rows = df.select(entity, period, *[zj.alias(c) for zj, c in zip(z, cols)]).join(offsets, entity)
-    out = rows.select(entity, period, *[
+    raw = {f"raw_{c}": F.col(c) for c in keep}
+    rows = df.select(entity, period, *[zj.alias(c) for zj, c in zip(z, cols)],
+                     *[value.alias(name) for name, value in raw.items()]).join(offsets, entity)
+    out = rows.select(entity, period, *raw, *[
         (F.col(c) - F.col(f"o{j}") - gmaps[j][F.col(period)]).alias(c) for j, c in enumerate(cols)])
-    return WithinResult(out, nobs, entities, tcount, (tcount - 1) - int(rank))
+    return WithinResult(out, nobs, entities, tcount, (tcount - 1) - int(rank), levels=periods,
+                        period_inverse=inverse)
 
 
 def _check_absorbed(df: DataFrame, xs: list[str], within_ss: np.ndarray, tol: float = 1e-10):
@@ -233,7 +245,7 @@ def _check_absorbed(df: DataFrame, xs: list[str], within_ss: np.ndarray, tol: fl
     for j, c in enumerate(xs):
         total = (raw[c] or 0.0) * n
         if total == 0 or within_ss[j] <= tol * total:
-            raise ValueError(f"regressor {c!r} is absorbed by the fixed effects")
+            raise NotEstimable(f"regressor {c!r} is absorbed by the fixed effects")
 
 
 def twfe_clustered(df: DataFrame, y: str, xs: list[str], entity: str, period: str,
@@ -247,6 +259,8 @@ def twfe_clustered(df: DataFrame, y: str, xs: list[str], entity: str, period: st
     within = within or within_transform(df, [y, *xs], entity, period)
     w = within.frame
     k = len(xs)
+    if not within.nobs:
+        raise NotEstimable("not enough observations")
     cols = [F.col(y), *[F.col(c) for c in xs]]
     row = w.agg(*_products(cols, "p")).first().asDict()
     mat = _sym_from(row, k + 1, "p")
@@ -262,9 +276,9 @@ def twfe_clustered(df: DataFrame, y: str, xs: list[str], entity: str, period: st
                       *_products([F.col(f"s{j}") for j in range(k)], "S")).first().asDict()
     meat = _sym_from(srow, k, "S")
     n, big_n, tcount = within.nobs, int(srow["N"]), within.periods
-    dof = n - k - (big_n + tcount - 1)
+    dof = n - k - (within.absorbed or big_n + tcount - 1)
     if dof <= 0:
-        raise ValueError("no residual degrees of freedom")
+        raise NotEstimable("no residual degrees of freedom")
     if scale == "n_over_df":
         c = n / dof
     elif scale == "stata":
@@ -455,18 +469,19 @@ def twfe_by_group(df: DataFrame, y: str, xs: list[str], group: str, entity: str,
 # -------------------------------------------------------------------- alternating projections
 
 def alternating_projections(df: DataFrame, cols: list[str], entity: str, period: str,
-                            tol: float = 1e-10, max_iter: int = 100_000):
-    """Two-way demeaning by alternately removing entity and period means until no value
-    changes by more than ``tol``; for panels whose number of periods makes a T x T solve
-    impractical.
+                            tol: float = 1e-10, max_iter: int = 1_000):
+    """Two-way demeaning by removing entity and period means until another round of both would change
+    no value by more than ``tol``; for panels whose number of periods makes a T x T solve impractical.
+
+    Plain rounds converge slowly where few entities link the periods. Each round's change therefore
+    steers the next step by conjugate gradients, which need far fewer rounds.
 
     The rows never move during the iterations. Each entity's (period, count, sums) cells are
     gathered once into one row per entity (bounded by its number of periods, not rows); an
-    iteration is then one narrow pass computing the entity effects from the current period
-    effects plus one tiny aggregate by period. Periods are numbered from 1, and their effects
-    travel as one array literal per column, so neither the plan nor the cost of a look-up grows
-    with the number of periods. Returns the transformed frame and the pass count; raises if
-    ``max_iter`` passes are not enough."""
+    iteration is then one narrow pass over them plus one tiny aggregate by period. Periods are numbered
+    from 1, and their effects travel as one array literal per column, so neither the plan nor the cost
+    of a look-up grows with the number of periods. Returns the transformed frame and the pass count;
+    raises if ``max_iter`` passes are not enough."""
     J = len(cols)
     z = [F.col(c).cast("double") for c in cols]
     spark = df.sparkSession
@@ -480,34 +495,43 @@ def alternating_projections(df: DataFrame, cols: list[str], entity: str, period:
     ent = materialize(cells.join(index, period).groupBy(entity).agg(
         F.sum("c").alias("T"), *[F.sum(f"s{j}").alias(f"S{j}") for j in range(J)],
         F.collect_list(F.struct(F.col("_place").alias("t"), "c")).alias("cells")), "entity_cells")
-    n_t = np.array([float(r["n"]) for r in tot])
+    n_t = np.array([[float(r["n"])] for r in tot]).reshape(len(tot), 1)
     s_t = np.array([[float(r[f"S{j}"]) for j in range(J)] for r in tot]).reshape(len(tot), J)
-    gamma = np.zeros_like(s_t)
 
-    def effects(j):
-        return F.lit(gamma[:, j])
+    def mean_effects(effects: np.ndarray) -> list[Column]:
+        """Mean of each column's period effects over the entity's rows."""
+        return [F.aggregate(F.transform("cells", lambda x: x["c"] * F.get(F.lit(effects[:, j]), x["t"] - 1)),
+                            F.lit(0.0), lambda a, x: a + x) / F.col("T") for j in range(J)]
 
-    def alphas():
-        return [((F.col(f"S{j}") - F.aggregate(
-            F.transform("cells", lambda x: x["c"] * F.get(effects(j), x["t"] - 1)),
-            F.lit(0.0), lambda a, x: a + x)) / F.col("T")).alias(f"a{j}") for j in range(J)]
+    def by_period(of_entity: list[Column]) -> np.ndarray:
+        """Sums over the rows of each period of values that belong to entities."""
+        sums = np.zeros_like(s_t)
+        for r in (ent.select(F.explode("cells").alias("x"), *[a.alias(f"a{j}") for j, a in enumerate(of_entity)])
+                  .groupBy("x.t").agg(*[F.sum(F.col("x.c") * F.col(f"a{j}")).alias(f"s{j}") for j in range(J)])
+                  .collect()):
+            sums[r["t"] - 1] = [r[f"s{j}"] for j in range(J)]
+        return sums
 
+    gamma = np.zeros_like(s_t)
+    left = s_t - by_period([F.col(f"S{j}") / F.col("T") for j in range(J)])
+    step, last = np.zeros_like(s_t), np.ones(J)
     for iterations in range(1, max_iter + 1):
-        moved = np.zeros_like(s_t)
-        for r in (ent.select(F.explode("cells").alias("x"), *alphas()).groupBy("x.t").agg(
-                *[F.sum(F.col("x.c") * F.col(f"a{j}")).alias(f"ca{j}") for j in range(J)]).collect()):
-            moved[r["t"] - 1] = [r[f"ca{j}"] for j in range(J)]
-        last, gamma = gamma, (s_t - moved) / n_t[:, None]
-        # An entity effect moves by a row-weighted mean of the period-effect moves, so no row
-        # value moves by more than this bound in the next entity step either.
-        if np.abs(gamma - last).max(initial=0.0) <= tol:
+        change = left / n_t  # of the period effects, were entity and period means removed once more
+        if np.abs(change).max(initial=0.0) <= tol:
             break
+        size = (left * change).sum(0)
+        step, last = change + step * size / last, np.where(size > 0, size, 1.0)
+        turned = n_t * step - by_period(mean_effects(step))
+        curved = (step * turned).sum(0)
+        length = np.where(curved > 0, size / np.where(curved > 0, curved, 1.0), 0.0)
+        gamma, left = gamma + length * step, left - length * turned
     else:
         raise RuntimeError(f"the means did not settle within {max_iter} passes")
+    alphas = [(F.col(f"S{j}") / F.col("T") - mean).alias(f"a{j}") for j, mean in enumerate(mean_effects(gamma))]
     out = (df.select(entity, period, *[zj.alias(c) for zj, c in zip(z, cols)])
-           .join(ent.select(entity, *alphas()), entity).join(index, period))
+           .join(ent.select(entity, *alphas), entity).join(index, period))
     return out.select(entity, period, *[
-        (F.col(c) - F.col(f"a{j}") - F.get(effects(j), F.col("_place") - 1)).alias(c)
+        (F.col(c) - F.col(f"a{j}") - F.get(F.lit(gamma[:, j]), F.col("_place") - 1)).alias(c)
         for j, c in enumerate(cols)]), iterations
 
 

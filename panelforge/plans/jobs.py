@@ -24,6 +24,7 @@ from ..operators import inference as I
 from ..operators import profiling as P
 from ..operators import regression as R
 from ..operators.history import value_history
+from ..operators.many_way import many_way_transform
 from ..operators.quantiles import approx_quantiles, exact_quantiles
 from ..operators.restatements import pull_restatements as restatements
 from ..session import concurrently, job, materialize, run_folder
@@ -40,9 +41,9 @@ class StudyRun:
     at most once per run and shared by the reports that need it."""
 
     def __init__(self, spark: SparkSession, folder: str, cfg: StudyConfig = DEFAULT,
-                 loaded: DataFrame | None = None, narrow: bool = False):
-        """``narrow`` stores only the columns that the sample and its reports use."""
-        self.spark, self.folder, self.cfg, self.narrow = spark, folder, cfg, narrow
+                 loaded: DataFrame | None = None, narrow: bool = False, also: tuple = ()):
+        """``narrow`` stores only the columns that the sample and its reports use, and those in ``also``."""
+        self.spark, self.folder, self.cfg, self.narrow, self.also = spark, folder, cfg, narrow, also
         self.t = S.source_tables(spark, folder)
         self._loaded = loaded
 
@@ -61,7 +62,7 @@ class StudyRun:
     @cached_property
     def panel(self) -> DataFrame:
         panel = self.clean.panel
-        return materialize(panel.select(self.cfg.study_columns) if self.narrow else panel, "panel")
+        return materialize(panel.select(*self.cfg.study_columns, *self.also) if self.narrow else panel, "panel")
 
     def adopt(self, stage: str, table: DataFrame) -> DataFrame:
         """Use an already written table for the later stages of this run."""
@@ -827,6 +828,29 @@ def country_leverage_effects(spark, folder):
         cfg.country_col, "rows", F.col("entities").alias("firms"), "estimate", "std_error", "p_value")
 
 
+@job
+def many_way_fixed_effects(spark, folder):
+    """Model 2 with firm, country-year and industry-year effects, so that national and industry cycles
+    can't drive the leverage effect. An industry is the first two digits of the industry code; rows
+    without a country or a code are left out. Where the rows don't determine the model, the results
+    are null. ``absorbed`` counts the effects."""
+    run = StudyRun(spark, folder, narrow=True, also=("sic",))
+    cfg, spec = run.cfg, run.specs[2]
+    rows = S.regression_sample(run.steps.sample, cfg).where(F.col(cfg.country_col).isNotNull() & F.col("sic").isNotNull())
+    sample = materialize(rows.select(
+        cfg.entity, spec.outcome, *spec.regressors,
+        F.struct(cfg.country_col, cfg.period).alias("country_year"),
+        F.struct(F.substring("sic", 1, 2).alias("industry"), cfg.period).alias("industry_year")), "regression_sample")
+    within = many_way_transform(sample, [spec.outcome, *spec.regressors], cfg.entity, ["country_year", "industry_year"])
+    try:
+        found = R.twfe_clustered(sample, spec.outcome, spec.regressors, cfg.entity, "", within=within).rows()
+    except R.NotEstimable:
+        found = [(term, i, None, None, None, None) for i, term in enumerate(spec.regressors, 1)]
+    return spark.createDataFrame([(*row, within.absorbed) for row in found],
+                                 "term string, position int, estimate double, std_error double, t_stat double, "
+                                 "p_value double, absorbed bigint")
+
+
 @job
 def all_currency_study(spark, folder):
     """Two-way fixed effects of leverage on return on assets for small firms of every reporting
