@@ -23,6 +23,7 @@ from ..operators import features as V
 from ..operators import inference as I
 from ..operators import profiling as P
 from ..operators import regression as R
+from ..operators.bootstrap import REPLICATES, wild_cluster_p_value
 from ..operators.history import value_history
 from ..operators.many_way import many_way_transform
 from ..operators.quantiles import approx_quantiles, exact_quantiles
@@ -965,6 +966,27 @@ def hypothesis_verdicts(spark, folder):
     return I.hypothesis_verdicts(hyps, coefs)
 
 
+@job
+def wild_cluster_bootstrap(spark, folder):
+    """Each hypothesis about a model with firm and year effects, retested by resampling the signs of whole
+    firms' residuals."""
+    run = StudyRun(spark, folder, narrow=True)
+    cfg, found = run.cfg, []
+    for hypothesis in run.t["hypotheses"].collect():
+        spec = run.specs.get(hypothesis.model_id)
+        if spec and spec.entity_effects == "fixed" and spec.time_effects and hypothesis.term in spec.regressors:
+            fit = run.fit(spec.model_id)
+            within = run.ctx.within([cfg.outcome, cfg.main, cfg.interaction, *cfg.controls])
+            p = wild_cluster_p_value(within, fit, spec.outcome, hypothesis.term, cfg.entity, cfg.period)
+            at = fit.terms.index(hypothesis.term)
+            found.append((hypothesis.hyp_id, hypothesis.model_id, hypothesis.term, float(fit.estimate[at]),
+                          float(fit.t_stat[at]), p, REPLICATES))
+    tested = spark.createDataFrame(found, "hyp_id string, model_id bigint, term string, estimate double, "
+                                   "t_stat double, p_value double, replicates int")
+    verdicts = I.hypothesis_verdicts(run.t["hypotheses"].join(tested.select("hyp_id"), "hyp_id", "left_semi"), tested)
+    return tested.join(verdicts.select("hyp_id", "verdict"), "hyp_id")
+
+
 @job
 def leverage_study(spark, folder):
     """The regression stage on the analysis sample: all models on one shared sample, the
