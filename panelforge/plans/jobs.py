@@ -27,7 +27,9 @@ from ..operators.bootstrap import REPLICATES, wild_cluster_p_value
 from ..operators.history import value_history
 from ..operators.many_way import many_way_transform
 from ..operators.quantiles import approx_quantiles, exact_quantiles
+from ..operators.quantile_regression import quantile_regression
 from ..operators.restatements import pull_restatements as restatements
+from ..operators.threshold import best_split, split_fits
 from ..session import concurrently, job, materialize, run_folder
 from ..sources import pulls as X
 from ..sources import snapshot as SN
@@ -36,6 +38,8 @@ from ..sources.tables import read_panel, table_path, write_panel
 from ..streaming import incremental as INC
 from . import study as S
 
+QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
+
 
 class StudyRun:
     """Lazily built stages of one study run over one input folder; each stage is computed
@@ -829,6 +833,46 @@ def country_leverage_effects(spark, folder):
         cfg.country_col, "rows", F.col("entities").alias("firms"), "estimate", "std_error", "p_value")
 
 
+@job
+def size_threshold(spark, folder):
+    """The firm size at which the leverage effect changes: of all splits of the sample by size that leave
+    15% of the rows on either side, the one under which model 2 fits best, with the effect and its error
+    on either side. Without such a split, all but ``ssr_unsplit`` are null."""
+    run = StudyRun(spark, folder, narrow=True)
+    cfg, spec, sample = run.cfg, run.specs[2], run.ctx.sample
+    within = R.within_transform(sample, [spec.outcome, *spec.regressors], cfg.entity, cfg.period,
+                                keep=(cfg.main, cfg.moderator))
+    within.frame = materialize(within.frame, "within")
+    fit = R.twfe_clustered(sample, spec.outcome, spec.regressors, cfg.entity, cfg.period, within=within)
+    best = best_split(split_fits(within, fit, spec.outcome, cfg.main, cfg.moderator, cfg.entity, cfg.period), fit.nobs)
+    found = (None,) * 8
+    if best:
+        value, rows = best
+        small = F.col(cfg.moderator) <= F.lit(value)
+        parts = {"small": F.when(small, F.col(cfg.main)).otherwise(0.0), "large": F.when(small, 0.0).otherwise(F.col(cfg.main))}
+        split = R.twfe_clustered(sample.withColumns(parts), spec.outcome,
+                                 [*parts, *[x for x in spec.regressors if x != cfg.main]], cfg.entity, cfg.period)
+        effects = [float(x) for i in range(2) for x in (split.estimate[i], split.std_error[i])]
+        found = (value, rows, fit.nobs - rows, *effects, split.extra["ssr"])
+    return spark.createDataFrame([(*found, fit.extra["ssr"])],
+                                 "threshold double, rows_small bigint, rows_large bigint, estimate_small double, "
+                                 "error_small double, estimate_large double, error_large double, ssr double, "
+                                 "ssr_unsplit double")
+
+
+@job
+def roa_quantile_effects(spark, folder):
+    """Model 1 for weak, typical and strong return on assets: its regression at five quantiles, each with
+    the least possible loss."""
+    run = StudyRun(spark, folder, narrow=True)
+    spec = run.specs[1]
+    fits = quantile_regression(run.ctx.sample, spec.outcome, spec.regressors, QUANTILES)
+    return spark.createDataFrame(
+        [(q, term, i, float(b), loss) for q, (found, loss) in zip(QUANTILES, fits)
+         for i, (term, b) in enumerate(zip(["Intercept", *spec.regressors], found))],
+        "quantile double, term string, position int, estimate double, loss double")
+
+
 @job
 def many_way_fixed_effects(spark, folder):
     """Model 2 with firm, country-year and industry-year effects, so that national and industry cycles
