@@ -24,6 +24,7 @@ from ..operators import inference as I
 from ..operators import profiling as P
 from ..operators import regression as R
 from ..operators.bootstrap import REPLICATES, wild_cluster_p_value
+from ..operators.dynamic import dynamic_panel, long_run_effect
 from ..operators.history import value_history
 from ..operators.many_way import many_way_transform
 from ..operators.quantiles import approx_quantiles, exact_quantiles
@@ -860,6 +861,23 @@ def size_threshold(spark, folder):
                                  "ssr_unsplit double")
 
 
+@job
+def dynamic_leverage_effects(spark, folder):
+    """Short-run and long-run effect of leverage, allowing for last year's return on assets and leverage.
+    All results are null where the rows don't determine the model."""
+    run = StudyRun(spark, folder, narrow=True)
+    cfg = run.cfg
+    regressors = [(cfg.outcome, 1), (cfg.main, 0), (cfg.main, 1), *[(c, 0) for c in cfg.controls]]
+    try:
+        fit, covariance = dynamic_panel(run.ctx.sample, cfg.outcome, regressors, cfg.entity, cfg.period)
+        found = [(term, position, estimate, error, p) for term, position, estimate, error, _, p in fit.rows()]
+        found.append(("long_run", len(found) + 1, *long_run_effect(fit, covariance, cfg.main, cfg.outcome)))
+    except R.NotEstimable:
+        terms = [f"lag_{name}" if lag else name for name, lag in regressors]
+        found = [(term, i, None, None, None) for i, term in enumerate([*terms, "long_run"], 1)]
+    return spark.createDataFrame(found, "term string, position int, estimate double, std_error double, p_value double")
+
+
 @job
 def roa_quantile_effects(spark, folder):
     """Model 1 for weak, typical and strong return on assets: its regression at five quantiles, each with
