@@ -28,6 +28,7 @@ from ..operators.dynamic import dynamic_panel, long_run_effect
 from ..operators.history import value_history
 from ..operators.many_way import many_way_transform
 from ..operators.quantiles import approx_quantiles, exact_quantiles
+from ..operators.outliers import joint_outliers as mark_joint_outliers
 from ..operators.quantile_regression import quantile_regression
 from ..operators.restatements import pull_restatements as restatements
 from ..operators.threshold import best_split, split_fits
@@ -456,6 +457,17 @@ def sample_ratios(spark, folder):
     return StudyRun(spark, folder).unstored.ratios
 
 
+@job
+def joint_outliers(spark, folder):
+    """Firm-years whose combination of ratios is unusual, though each ratio alone may not be. Nothing is
+    clipped before. The limit is the 97.5% point of the chi-square distribution with five degrees of
+    freedom, and distances are scaled to its median."""
+    run = StudyRun(spark, folder, narrow=True)
+    cfg = run.cfg
+    rows = run.unstored.core.select(cfg.entity, cfg.period, *cfg.describe_vars)
+    return mark_joint_outliers(rows, list(cfg.describe_vars), median=4.35146, limit=12.8325)
+
+
 @job
 def winsor_bounds(spark, folder):
     """Pooled 1st and 99th percentile bounds of the four winsorized ratios."""
