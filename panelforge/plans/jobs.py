@@ -31,6 +31,7 @@ from ..operators.quantiles import approx_quantiles, exact_quantiles
 from ..operators.outliers import joint_outliers as mark_joint_outliers
 from ..operators.quantile_regression import quantile_regression
 from ..operators.restatements import pull_restatements as restatements
+from ..operators.successions import successions
 from ..operators.threshold import best_split, split_fits
 from ..session import concurrently, job, materialize, run_folder
 from ..sources import pulls as X
@@ -233,6 +234,14 @@ def firm_year_history(spark, folder):
                          run.t["pull_log"].where("status = 'ok'"), RESTATED_ITEMS)
 
 
+@job
+def firm_successions(spark, folder):
+    """Firms that go on under a new identifier, by their names in all pulls. Firm effects would otherwise
+    treat one firm as two."""
+    run = StudyRun(spark, folder)
+    return successions(X.standard_records(run.t["fundamentals"], run.cfg))
+
+
 @job
 def normalize_column_names(spark, folder):
     """Every distinct source column name, its normalised form, and whether another name of the

@@ -462,3 +462,50 @@ stretches AS (
 SELECT gvkey, fyear, item, min(pull_id) AS known_from,
        nullif(max_by(coalesce(following, ''), place), '') AS known_until, item_values
 FROM stretches GROUP BY gvkey, fyear, item, item_values, stretch"""
+
+# All firms are compared with each other here, which suits small tables only.
+FIRM_SUCCESSIONS_SQL = f"""WITH RECURSIVE {STANDARD_CTE},
+named AS (
+  SELECT DISTINCT trim(gvkey) AS firm,
+         ' ' || trim(regexp_replace(lower(conm), '[^\\p{{L}}\\p{{Nd}}]+', ' ', 'g')) || ' ' AS name
+  FROM standard WHERE gvkey IS NOT NULL
+),
+firms AS (
+  SELECT trim(gvkey) AS firm, min(fyear) AS first, max(fyear) AS last FROM standard WHERE gvkey IS NOT NULL GROUP BY 1
+),
+names AS (
+  SELECT name, list_distinct([substr(name, i, 3) FOR i IN range(1, length(name) - 1)]) AS pieces
+  FROM (SELECT DISTINCT name FROM named WHERE length(name) > 2)
+),
+alike AS (
+  SELECT a.name AS a, b.name AS b, len(list_intersect(a.pieces, b.pieces)) AS common,
+         common / (len(a.pieces) + len(b.pieces) - common) AS similarity
+  FROM names a, names b
+  WHERE len(a.pieces) >= 0.8 * len(b.pieces) AND len(b.pieces) >= 0.8 * len(a.pieces) AND similarity >= 0.8
+),
+follows AS (
+  SELECT a.firm AS earlier, b.firm AS later, max(similarity) AS similarity
+  FROM alike s JOIN named a ON a.name = s.a JOIN named b ON b.name = s.b
+  JOIN firms fa ON fa.firm = a.firm JOIN firms fb ON fb.firm = b.firm
+  WHERE fa.last < fb.first GROUP BY ALL
+),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY earlier ORDER BY similarity DESC) AS of_earlier,
+         rank() OVER (PARTITION BY later ORDER BY similarity DESC) AS of_later
+  FROM follows
+),
+single AS (
+  SELECT *, count(*) FILTER (WHERE of_earlier = 1) OVER (PARTITION BY earlier) AS followers,
+         count(*) FILTER (WHERE of_later = 1) OVER (PARTITION BY later) AS leaders
+  FROM ranked
+),
+links AS (
+  SELECT earlier, later, similarity FROM single
+  WHERE of_earlier = 1 AND of_later = 1 AND followers = 1 AND leaders = 1
+),
+chains AS (
+  SELECT firm AS start, firm FROM firms WHERE firm NOT IN (SELECT later FROM links)
+  UNION ALL SELECT c.start, l.later FROM chains c JOIN links l ON l.earlier = c.firm
+)
+SELECT firm AS gvkey, earlier AS predecessor, similarity, start AS first_gvkey
+FROM chains LEFT JOIN links ON later = firm"""
