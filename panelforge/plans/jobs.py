@@ -38,6 +38,7 @@ from ..sources import pulls as X
 from ..sources import snapshot as SN
 from ..sources.csv import read_table_csv, write_table_csv
 from ..sources.tables import read_panel, table_path, write_panel
+from ..streaming import estimates as EST
 from ..streaming import incremental as INC
 from . import study as S
 
@@ -371,6 +372,13 @@ def _cleaning_manifest(run: StudyRun, panel_path: str) -> DataFrame:
                      F.lit(size).cast("long").alias("output_bytes"))
 
 
+def _record_stream(run: StudyRun) -> DataFrame:
+    """The record table's files as a stream. As a pattern, the path may name one file as well as a folder
+    of part files."""
+    return run.spark.readStream.schema(run.t["fundamentals"].schema).parquet(
+        table_path(run.folder, "fundamentals").removesuffix("t") + "[t]")
+
+
 @job
 def clean_panel_incremental(spark, folder, state: str | None = None):
     """The clean panel rebuilt from pull records read as a stream: the record table's files
@@ -382,9 +390,7 @@ def clean_panel_incremental(spark, folder, state: str | None = None):
     run = StudyRun(spark, folder)
     schema = run.t["fundamentals"].schema
     state = state or run_folder(spark, "incremental")
-    # As a pattern, the path may name one file as well as a folder of part files.
-    records = spark.readStream.schema(schema).parquet(
-        table_path(folder, "fundamentals").removesuffix("t") + "[t]")
+    records = _record_stream(run)
     query = INC.start_incremental_clean(records, state, f"{state}/_checkpoint", run.cfg,
                                         available_now=True)
     query.awaitTermination()
@@ -1049,6 +1055,19 @@ def hypothesis_verdicts(spark, folder):
     return I.hypothesis_verdicts(hyps, coefs)
 
 
+@job
+def current_estimates(spark, folder, state: str | None = None):
+    """Model 2 kept current while pull records stream in: each firm-year counts with its newest records.
+    Every batch publishes its estimates; returned are those once all records have been read.
+
+    With a shared folder ``state``, a later call goes on where the last one stopped."""
+    run = StudyRun(spark, folder)
+    state = state or run_folder(spark, "current_estimates")
+    written = run.t["pull_log"].where("status = 'ok'")
+    EST.start_estimates(_record_stream(run), state, written, run.specs[2], run.cfg).awaitTermination()
+    return EST.latest_estimates(spark, state)
+
+
 @job
 def wild_cluster_bootstrap(spark, folder):
     """Each hypothesis about a model with firm and year effects, retested by resampling the signs of whole

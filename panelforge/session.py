@@ -60,6 +60,12 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def job(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Decorator for functions of a session (and more) that return a DataFrame: of the stage tables
     that a call stores with ``materialize``, those that its result doesn't read are removed."""
@@ -74,9 +80,7 @@ def job(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
             _stage_tables.reset(token)
             for path in made:
                 if f"/{path.rpartition('/')[2]}/" not in used:
-                    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-                    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(
-                        folder, True)
+                    remove_folder(spark, path)
                 elif outer is not None:
                     outer.append(path)
         return result
