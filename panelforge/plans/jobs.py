@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import cached_property
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from ..operators import regression as R
 from ..operators.bootstrap import REPLICATES, wild_cluster_p_value
 from ..operators.dynamic import dynamic_panel, long_run_effect
 from ..operators.history import value_history
+from ..operators.imputation import impute, pooled
 from ..operators.many_way import many_way_transform
 from ..operators.quantiles import approx_quantiles, exact_quantiles
 from ..operators.outliers import joint_outliers as mark_joint_outliers
@@ -905,6 +907,34 @@ def dynamic_leverage_effects(spark, folder):
     return spark.createDataFrame(found, "term string, position int, estimate double, std_error double, p_value double")
 
 
+@job
+def imputed_leverage_effects(spark, folder):
+    """Model 2 with missing debt, investment and cash drawn several times from the firm-year's other
+    ratios, where the study counts them as zero.
+
+    Ratios are clipped at the bounds of the values seen. ``due_to_missing`` is the share of an estimate's
+    variance that comes from not knowing the missing values. Results are null where the rows don't
+    determine the model."""
+    run = StudyRun(spark, folder, narrow=True)
+    cfg, spec = run.cfg, run.specs[2]
+    missing = {ratio: F.when(F.col(item).isNotNull(), F.col(ratio)) for ratio, item in cfg.zero_filled.items()}
+    core = run.steps.core.withColumns(missing).select(
+        cfg.entity, cfg.period, cfg.outcome, cfg.moderator, *cfg.zero_filled)
+    core = materialize(C.filter_min_obs(core, cfg.entity, cfg.period, cfg.min_obs), "core")
+    bounds = V.winsor_bounds(core, cfg.winsor_vars, cfg.winsor_lower, cfg.winsor_upper)
+    tables = impute(V.winsorize(core, cfg.winsor_vars, bounds=bounds), [*cfg.zero_filled], [cfg.outcome, cfg.moderator])
+    fits = R.twfe_by_group(tables, spec.outcome, spec.regressors, "imputation", cfg.entity, cfg.period).collect()
+    found = {(r["imputation"], r["term"]): (r["estimate"], r["std_error"]) for r in fits}
+    runs = sorted({i for i, _ in found})
+    values = np.array([[found[i, term] for term in spec.regressors] for i in runs], float).reshape(-1, len(spec.regressors), 2)
+    estimable = len(runs) > 1 and not np.isnan(values).any()
+    results = pooled(values[:, :, 0], values[:, :, 1]) if estimable else [(None,) * 4] * len(spec.regressors)
+    return spark.createDataFrame(
+        [(term, i, *result, len(runs)) for i, (term, result) in enumerate(zip(spec.regressors, results), 1)],
+        "term string, position int, estimate double, std_error double, p_value double, due_to_missing double, "
+        "imputations int")
+
+
 @job
 def roa_quantile_effects(spark, folder):
     """Model 1 for weak, typical and strong return on assets: its regression at five quantiles, each with
