@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 
-LENGTHS = (3, 5)  # characters of a sequence
+LENGTHS = (3, 5, 7)  # characters of a sequence; the longest tell whole words apart
 FIT_ROWS = 20_000  # labelled rows of each class that the model learns from, at most
 VOCABULARY = 1 << 14
 LEAST_TEXTS = 5  # texts that must contain a sequence before it counts

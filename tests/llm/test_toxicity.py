@@ -50,4 +50,4 @@ def test_sequences_are_the_same_in_slices(monkeypatch):
     whole = {n for part in toxicity.sequences(text) for n in part.tolist()}
     monkeypatch.setattr(toxicity, "SLICE", 37)
     assert whole == {n for part in toxicity.sequences(text) for n in part.tolist()}
-    assert len(whole) == len({f" {text} "[i:i + n] for n in (3, 5) for i in range(403 - n)})
+    assert len(whole) == len({f" {text} "[i:i + n] for n in toxicity.LENGTHS for i in range(403 - n)})
